@@ -199,3 +199,19 @@ SELECT replace(replace(sku, '-', ''), ' ', '') AS normalized_sku,
        list_sort(list(sku)) AS variants, CAST(sum(k) AS BIGINT) AS n_rows
 FROM s GROUP BY 1 HAVING count(*) > 1
 """
+
+
+# -------------------------------------------------------------- estimates --
+def approx_distinct_skus_per_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct SKUs per brand (exact for brands with few SKUs), with exact row counts."""
+    from partsline.operators.approx import distinct_estimate
+
+    est = distinct_estimate(tables.price_list(spark, folder).select("brand", "sku"), "brand", "sku")
+    return est.select("brand", "n_rows", F.col("approx_distinct").alias("approx_distinct_skus"))
+
+
+def approx_top_descriptions(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` most repeated descriptions with approximate counts: the hot keys of the price list."""
+    from partsline.operators.approx import heavy_hitters
+
+    return heavy_hitters(tables.price_list(spark, folder).select("description"), "description", k)
