@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Page repair is CPU-bound per page while its input compresses to few
+    # shuffle bytes; a low floor keeps AQE from merging a page stage into a
+    # handful of tasks.  Large shuffles are unaffected (they exceed it anyway).
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
