@@ -395,3 +395,20 @@ def store_vs_competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("request_url", "product_number", "our_price", "competitor_price",
                          (F.col("competitor_price") - F.col("our_price")).alias("difference"))
 
+
+
+def price_spread_per_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """How far competitor quotes for one SKU lie apart: sites quoting, lowest, highest, spread.
+
+    A wide spread flags either a pricing opportunity or a quote page that
+    shows another part; both are worth a look before repricing.
+    """
+    sites = tables.competitor_sites(spark, folder)
+    quoted = sku_site_prices(distinct_skus(tables.price_list(spark, folder)), tables.competitor_pages(spark, folder),
+                             sites)
+    return (quoted.groupBy("sku")
+            .agg(F.count(F.lit(1)).alias("n_sites"), F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"),
+                 F.min(F.struct("price", "site"))["site"].alias("lowest_site"),
+                 F.max(F.struct("price", "site"))["site"].alias("highest_site"))
+            .withColumn("spread", F.col("max_price") - F.col("min_price")))

@@ -127,3 +127,16 @@ def test_csv_round_trip(spark, tmp_path):
     assert got == ["007", "cafÃ©"]
     missing = scan_or_empty(spark, str(tmp_path / "never"), PRODUCTS_SCHEMA)
     assert missing.count() == 0 and missing.columns == PRODUCTS_SCHEMA.fieldNames()
+
+
+def test_snapshot_upsert_keeps_newest(spark, tmp_path):
+    from partsline.plans.reports import read_snapshot, upsert_latest
+
+    path = str(tmp_path / "snap")
+    first = spark.createDataFrame([page("u1", "new", minutes=10), page("u2", "a", minutes=1)], PAGES_SCHEMA)
+    late = spark.createDataFrame([page("u1", "old", minutes=5), page("u3", "c", status=404)], PAGES_SCHEMA)
+    upsert_latest(spark, first, path)
+    upsert_latest(spark, late, path)
+    upsert_latest(spark, late, path)
+    got = {r.url: (r.html, r.status) for r in read_snapshot(spark, path).collect()}
+    assert got == {"u1": ("new", 200), "u2": ("a", 200), "u3": ("c", 404)}
