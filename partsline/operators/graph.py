@@ -14,13 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsline.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from partsline.session import materialize as _cut
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from partsline.functions.html import anchors, anchors_without_href, first_text, string_value
 from partsline.functions.text import build_url, parse_price, strip_text
+from partsline.operators.broadcast import broadcast_if_small
 from partsline.operators.reshape import pivot_values
 from partsline.operators.sampling import fixed_sample, stratified_sample
 from partsline.plans.price_list import distinct_skus, quote_urls
@@ -79,7 +80,7 @@ def quote_prices(pages: DataFrame, sites: DataFrame, profile: CompetitorProfile
     latest fetch is then taken per (site, url).
     """
     prefixes = sites.select("site", F.substring_index("quote_url_template", "{}", 1).alias("prefix"))
-    matched = pages.join(F.broadcast(prefixes), F.col("url").startswith(F.col("prefix")))
+    matched = pages.join(broadcast_if_small(prefixes, MAX_SITES), F.col("url").startswith(F.col("prefix")))
     latest = F.max(F.struct("fetched_at", "status", "final_url", "html")).alias("f")
     per_url = (matched.groupBy("site", "url").agg(latest)
                .select("site", "url", "f.status", "f.html"))
@@ -246,7 +247,9 @@ class SearchMatch:
                      .select("sku", F.explode(hit_anchors).alias("a"))
                      .select("sku", build_url(base, "a.href").alias("url"))
                      .distinct())
-        offers = _latest_of(pages_with_prefix(pages, base + profile.offer_path), self.hits)
+        # Offer pages are taken by prefix, not by a semi join to the hits, so
+        # the search pages behind the hits are repaired only once.
+        offers = latest_counting_pages(pages_with_prefix(pages, base + profile.offer_path))
         self.offer_pages = offers
         self.offers = offer_fields(offers.where("counts")).select(
             "url", "page_part_number", "page_sku", "title", "price")

@@ -11,6 +11,8 @@ from partsline.sources import tables
 from partsline.sources.tables import PRICE_LIST_COLUMNS
 
 CONTENT_COLUMNS = ["brand", "sku", "description", "list_price", "upc", "discontinued"]
+# Site lists longer than this are not broadcast.
+MAX_SITES = 10_000
 
 
 # ------------------------------------------------------------ product names --
@@ -108,11 +110,14 @@ def distinct_skus(price_list: DataFrame) -> DataFrame:
 def quote_urls(skus: DataFrame, sites: DataFrame) -> DataFrame:
     """Quote-page URL of every SKU at every site: (sku, site, normalized_sku, quote_url).
 
-    The site table is a fixed list of competitors (a handful of rows), so it is
-    broadcast and the SKUs are never shuffled.
+    Every SKU pairs with every site, which is the output asked for; it grows as
+    SKUs times sites.  The site list is a handful of rows, so after a size
+    check it is broadcast and the SKUs are never shuffled.
     """
-    site_cols = sites.select("site", "quote_url_template")
-    return (skus.crossJoin(F.broadcast(site_cols))
+    from partsline.operators.broadcast import broadcast_if_small
+
+    site_cols = broadcast_if_small(sites.select("site", "quote_url_template"), MAX_SITES)
+    return (skus.crossJoin(site_cols)
             .select("sku", "site", normalize_sku("sku").alias("normalized_sku"),
                     fill_url_template("quote_url_template", normalize_sku("sku")).alias("quote_url")))
 

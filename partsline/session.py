@@ -62,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/partsline-work/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used for small intermediate tables that later steps read more than once,
+    so the (possibly costly) plan behind them runs once, and a lost executor
+    recomputes from the checkpoint rather than from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
