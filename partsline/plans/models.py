@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsline.functions.text import repair_latin1_mojibake, strip_text
+from partsline.functions.text import product_number_from_url, repair_latin1_mojibake, strip_text
 from partsline.operators.dedup import drop_header_rows
 from partsline.plans.competitors import _search_match
 from partsline.sources import tables
@@ -23,13 +23,24 @@ from partsline.sources.tables import CRAWLED_URLS_HEADER
 TEXT_FEATURES = 1 << 16
 
 
-def category_training_rows(crawled: DataFrame, prior: DataFrame) -> DataFrame:
-    """(text, category) from the store catalog: the URL list (names repaired) and scraped products."""
+def catalog_entries(crawled: DataFrame, prior: DataFrame) -> DataFrame:
+    """(text, category, product_number) of every store catalog entry.
+
+    Names from the URL list are repaired first (they were read as Latin-1);
+    the product number is decoded from the product URL.
+    """
     listed = drop_header_rows(crawled, CRAWLED_URLS_HEADER)
-    names = listed.select(repair_latin1_mojibake("product_name")["repaired"].alias("text"), "category")
-    scraped = prior.select(F.col("product_name").alias("text"), "category")
+    names = listed.select(repair_latin1_mojibake("product_name")["repaired"].alias("text"), "category",
+                          product_number_from_url("url").alias("product_number"))
+    scraped = prior.select(F.col("product_name").alias("text"), "category",
+                           F.coalesce("product_number", product_number_from_url("url")).alias("product_number"))
     rows = names.unionByName(scraped)
-    return rows.where(F.col("text").isNotNull() & F.col("category").isNotNull()).distinct()
+    return rows.where(F.col("text").isNotNull() & F.col("category").isNotNull())
+
+
+def category_training_rows(crawled: DataFrame, prior: DataFrame) -> DataFrame:
+    """(text, category) from the store catalog, one row per distinct pair."""
+    return catalog_entries(crawled, prior).select("text", "category").distinct()
 
 
 def category_pipeline() -> Pipeline:
@@ -46,22 +57,59 @@ def fit_category_model(training: DataFrame):
     return category_pipeline().fit(training)
 
 
-def predict_categories(model, price_list: DataFrame) -> DataFrame:
-    """row_id, description, predicted_category, confidence for every price-list line."""
+def predict_categories(model, price_list: DataFrame, text=None) -> DataFrame:
+    """row_id, description, predicted_category, confidence from the text model alone."""
     labels = model.stages[0].labelsArray[0]
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    scored = model.transform(price_list.select("row_id", F.coalesce("description", F.lit("")).alias("text"),
-                                               "description", F.lit(None).cast("string").alias("category")))
+    text = F.coalesce("description", F.lit("")) if text is None else text
+    scored = model.transform(price_list.select("row_id", text.alias("text"), "description",
+                                               F.lit(None).cast("string").alias("category")))
     named = to_name.transform(scored)
     return named.select("row_id", "description", "predicted_category",
                         F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
+def _majority(entries: DataFrame, key: str) -> DataFrame:
+    """Per key: its most common category and that category's share of the key's entries."""
+    per = entries.where(F.col(key).isNotNull() & (F.col(key) != "")).groupBy(key, "category").agg(
+        F.count(F.lit(1)).alias("k"))
+    best = F.max(F.struct("k", F.col("category"))).alias("b")
+    return (per.groupBy(key).agg(best, F.sum("k").alias("total"))
+            .select(key, F.col("b.category").alias(f"{key}_category"),
+                    (F.col("b.k") / F.col("total")).alias(f"{key}_share")))
+
+
+def categorize(price_list: DataFrame, entries: DataFrame) -> DataFrame:
+    """A category for every price-list line, from the closest evidence available.
+
+    1. the line's SKU is a catalog product number: that product's category;
+    2. brand and description together are a catalog product name: its category;
+    3. otherwise a Naive Bayes model over the words of catalog names.
+    Columns: row_id, description, predicted_category, source, confidence.
+    """
+    by_sku = _majority(entries.select("product_number", "category"), "product_number")
+    by_name = _majority(entries.select("text", "category"), "text")
+    full_name = F.concat_ws(" ", "brand", "description")
+    lines = (price_list.select("row_id", "sku", "brand", "description", full_name.alias("_name"))
+             .join(by_sku, F.col("sku") == F.col("product_number"), "left")
+             .join(by_name, F.col("_name") == F.col("text"), "left"))
+    model = fit_category_model(entries.select("text", "category").distinct())
+    learned = predict_categories(model, lines, F.col("_name")).select(
+        "row_id", F.col("predicted_category").alias("_m_category"), F.col("confidence").alias("_m_share"))
+    joined = lines.join(learned, "row_id")
+    source = (F.when(F.col("product_number_category").isNotNull(), F.lit("sku"))
+              .when(F.col("text_category").isNotNull(), F.lit("name")).otherwise(F.lit("model")))
+    return joined.select(
+        "row_id", "description",
+        F.coalesce("product_number_category", "text_category", "_m_category").alias("predicted_category"),
+        source.alias("source"),
+        F.coalesce("product_number_share", "text_share", "_m_share").alias("confidence"))
+
+
 def category_from_description(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted store category for every price-list line, learned from catalog names."""
-    training = category_training_rows(tables.crawled_urls(spark, folder), tables.prior_products(spark, folder))
-    model = fit_category_model(training)
-    return predict_categories(model, tables.price_list(spark, folder))
+    """A predicted store category for every price-list line, learned from the store catalog."""
+    entries = catalog_entries(tables.crawled_urls(spark, folder), tables.prior_products(spark, folder))
+    return categorize(tables.price_list(spark, folder), entries)
 
 
 # ------------------------------------------------------------- offer match --
