@@ -166,3 +166,108 @@ SELECT ctx.cs[1] AS category, ctx.cs[2] AS sub_category, {_ANCHOR_TEXT} AS produ
        '{STORE}' || {_ANCHOR_HREF} AS url
 FROM k JOIN l ON k.page_url = l.page_url JOIN ctx ON ctx.url = l.url
 """
+
+
+# ------------------------------------------------------- competitor search --
+_SEARCH = "'isearch3?searchterm='"
+_HOLDER = "regexp_extract(html, '<div id=productholder><ul>(.*?)</ul></div>', 1)"
+
+
+def _count_span(span_id: str) -> str:
+    text = strip_ws(unent(f"regexp_extract(html, '<span id={span_id}>([^<]*)</span>', 1)"))
+    return f"TRY_CAST(nullif({text}, '') AS INTEGER)"
+
+
+_SEARCH_PAGES = f"""
+sb AS (SELECT search_base_url AS b FROM competitor_sites WHERE search_base_url IS NOT NULL),
+sp AS (SELECT l.url, l.html, sb.b FROM ({latest("competitor_pages")}) l, sb
+       WHERE starts_with(l.url, sb.b || {_SEARCH}) AND l.status = 200 AND NOT {login_failed("l.html")}),
+sr AS (SELECT url, substr(url, length(b || {_SEARCH}) + 1) AS sku,
+              {_count_span("MaxResultsCount")} AS total_results, {_count_span("LastIndex")} AS shown,
+              list_transform(regexp_extract_all({_HOLDER}, '<li><div><a href="([^"]*)"', 1),
+                             lambda x: b || {unent("x")}) AS hit_urls,
+              CAST(len(regexp_extract_all({_HOLDER}, '<li><div><a>')) AS INTEGER) AS hits_without_href
+       FROM sp)"""
+
+SEARCH_RESULTS_SQL = f"WITH {_SEARCH_PAGES} SELECT url, sku, total_results, shown, hit_urls, hits_without_href FROM sr"
+
+SEARCH_TRUNCATION_REPORT_SQL = f"""WITH {_SEARCH_PAGES}
+SELECT url, sku, total_results, shown, total_results - shown AS missing FROM sr
+WHERE total_results > shown
+"""
+
+_OFFERS = f"""
+op AS (SELECT l.url, l.html, {_H5} AS h5 FROM ({latest("competitor_pages")}) l, sb
+       WHERE starts_with(l.url, sb.b || 'item/') AND l.status = 200 AND NOT {login_failed("l.html")}),
+od AS (SELECT url,
+  {unent(first_match("h5", "^<span>[^<]*</span><span>[^<]", "^<span>[^<]*</span><span>([^<]+)"))} AS page_part_number,
+  {unent(first_match("h5", "^(?:<span>[^<]*</span>){3}<span>[^<]", "^(?:<span>[^<]*</span>){3}<span>([^<]+)"))}
+    AS page_sku,
+  {unent(first_match("html", "<div id=maincontent><main><div><h1>[^<]", "<div id=maincontent><main><div><h1>([^<]+)"))}
+    AS title,
+  {unent(first_match("html", "</h5><div><div>[^<]*</div><div><div>[^<]", "</h5><div><div>[^<]*</div><div><div>([^<]+)"))}
+    AS price
+  FROM op),
+hits AS (SELECT DISTINCT k.sku, unnest(sr.hit_urls) AS url
+         FROM (SELECT DISTINCT sku FROM price_list WHERE sku IS NOT NULL) k, sb
+         JOIN sr ON sr.url = sb.b || {_SEARCH} || k.sku),
+m AS (SELECT h.sku, h.url, coalesce(h.sku = od.page_sku OR h.sku = od.page_part_number, false) AS matched,
+             od.title, od.price, od.page_part_number, od.page_sku
+      FROM hits h JOIN od ON od.url = h.url)"""
+
+COMPETITOR_SEARCH_MATCH_SQL = f"""WITH {_SEARCH_PAGES}, {_OFFERS}
+SELECT sku, url, matched, CASE WHEN matched THEN title END AS product_name,
+       CASE WHEN matched THEN price END AS price, page_part_number, page_sku
+FROM m
+"""
+
+UNMATCHED_OFFER_REVIEW_SQL = f"""WITH {_SEARCH_PAGES}, {_OFFERS}
+SELECT sku, count(*) AS n_hits,
+       coalesce(list_sort(list_distinct(list(page_sku) FILTER (WHERE page_sku IS NOT NULL))), []::VARCHAR[])
+         AS page_skus,
+       coalesce(list_sort(list_distinct(list(page_part_number) FILTER (WHERE page_part_number IS NOT NULL))),
+                []::VARCHAR[]) AS page_part_numbers
+FROM m GROUP BY sku HAVING NOT bool_or(matched)
+"""
+
+# ------------------------------------------------------------ quote matrix --
+_SITE_PRICES = f"""
+qs AS (SELECT site, quote_url_template, split_part(quote_url_template, '{{}}', 1) AS prefix FROM competitor_sites),
+qp AS (SELECT qs.site, c.* FROM competitor_pages c JOIN qs ON starts_with(c.url, qs.prefix)
+       QUALIFY row_number() OVER (PARTITION BY qs.site, c.url ORDER BY fetched_at DESC, status DESC,
+                                  final_url DESC NULLS LAST, html DESC NULLS LAST) = 1),
+qt AS (SELECT site, url, status,
+         CASE WHEN status = 200 AND regexp_matches(html, '{_QUOTE_SPAN}') THEN {unent(_QUOTE_TEXT)} END AS price_text
+       FROM qp),
+qprice AS (SELECT site, url, status,
+                  TRY_CAST(nullif(regexp_replace(price_text, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price FROM qt),
+ks AS (SELECT DISTINCT sku FROM price_list WHERE sku IS NOT NULL),
+ku AS (SELECT ks.sku, qs.site,
+              replace(qs.quote_url_template, '{{}}', replace(replace(ks.sku, '-', ''), ' ', '')) AS url
+       FROM ks CROSS JOIN qs),
+skp AS (SELECT ku.sku, ku.site, qprice.price FROM ku JOIN qprice ON qprice.site = ku.site AND qprice.url = ku.url
+        WHERE qprice.price IS NOT NULL)"""
+
+
+def price_matrix_sql(site_names: list[str]) -> str:
+    """Every price-list line with one '<site>_Price' column per site name."""
+    cols = ",\n       ".join(
+        "max(skp.price) FILTER (WHERE skp.site = '" + name + "') AS \"" + name + "_Price\"" for name in site_names)
+    picked = ", ".join('wide."' + name + '_Price"' for name in site_names)
+    return f"""WITH {_SITE_PRICES},
+wide AS (SELECT sku, {cols} FROM skp GROUP BY sku)
+SELECT p.row_id, p.brand, p.sku, p.description, p.list_price, p.upc, p.discontinued, p.source_file, p.loaded_at,
+       {picked}
+FROM price_list p LEFT JOIN wide ON wide.sku = p.sku
+"""
+
+
+COMPETITOR_COVERAGE_SQL = f"""WITH {_SITE_PRICES},
+fetched AS (SELECT DISTINCT url FROM competitor_pages)
+SELECT ku.site, count(DISTINCT ku.sku) AS n_skus,
+       count(DISTINCT ku.sku) FILTER (WHERE f.url IS NOT NULL) AS n_fetched,
+       count(DISTINCT ku.sku) FILTER (WHERE q.price IS NOT NULL) AS n_priced
+FROM ku LEFT JOIN fetched f ON f.url = ku.url
+LEFT JOIN qprice q ON q.site = ku.site AND q.url = ku.url
+GROUP BY ku.site
+"""
