@@ -271,3 +271,100 @@ FROM ku LEFT JOIN fetched f ON f.url = ku.url
 LEFT JOIN qprice q ON q.site = ku.site AND q.url = ku.url
 GROUP BY ku.site
 """
+
+
+# --------------------------------------------------------- product reports --
+_DETAILS = f"""
+pd AS ({PRODUCT_DETAILS_SQL})"""
+
+REDIRECTED_PRODUCT_PAGES_SQL = f"""WITH {_DETAILS}
+SELECT request_url, url, {decode_pn("request_url")} AS requested_number, product_number,
+       {decode_pn("request_url")} = product_number AS same_product
+FROM pd WHERE url <> request_url
+"""
+
+_CATALOG = f"""{_WALK},
+ctx AS (SELECT url, min((category, sub_category)) AS cs FROM s GROUP BY url),
+cat AS (SELECT ctx.cs[1] AS category, ctx.cs[2] AS sub_category, {_ANCHOR_TEXT} AS product_name,
+               '{STORE}' || {_ANCHOR_HREF} AS url
+        FROM k JOIN l ON k.page_url = l.page_url JOIN ctx ON ctx.url = l.url)"""
+
+STOCK_STATUS_BY_CATEGORY_SQL = f"""WITH {_CATALOG}, {_DETAILS}
+SELECT cat.category, cat.sub_category, pd.in_stock_status, count(*) AS n
+FROM cat JOIN pd ON pd.request_url = cat.url
+GROUP BY ALL
+"""
+
+STALE_CATALOG_URLS_SQL = f"""WITH {_CATALOG}
+SELECT url, count(*) AS n_listed FROM crawled_urls
+WHERE url IS NOT NULL AND url <> 'URL' AND url NOT IN (SELECT url FROM cat)
+GROUP BY url
+"""
+
+NEW_CATALOG_URLS_SQL = f"""WITH {_CATALOG}
+SELECT url, count(*) AS n_links FROM cat
+WHERE url NOT IN (SELECT url FROM crawled_urls WHERE url IS NOT NULL)
+GROUP BY url
+"""
+
+CATEGORY_TREE_SUMMARY_SQL = f"""WITH {_WALK},
+kn AS (SELECT page_url, count(*) AS c FROM k GROUP BY page_url),
+prod AS (SELECT l.url, sum(coalesce(kn.c, 0)) AS n FROM l LEFT JOIN kn ON kn.page_url = l.page_url GROUP BY l.url)
+SELECT DISTINCT s.category, s.sub_category, s.url, n.n_pages, CAST(coalesce(prod.n, 0) AS BIGINT) AS n_products
+FROM s LEFT JOIN n ON n.url = s.url LEFT JOIN prod ON prod.url = s.url
+"""
+
+STORE_VS_COMPETITOR_PRICES_SQL = f"""WITH {_DETAILS},
+ds AS (SELECT direct_base_url || 'products/' AS b, direct_price_id AS i FROM competitor_sites
+       WHERE direct_base_url IS NOT NULL),
+ours AS (SELECT request_url, product_number,
+                TRY_CAST(nullif(regexp_replace(our_price, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS our_price
+         FROM pd WHERE product_number <> ''),
+theirs AS (SELECT l.url,
+             TRY_CAST(nullif(regexp_replace({unent("regexp_extract(l.html, '<div id=\"' || ds.i || '\"><span>([^<]*)', 1)")},
+                                            '[^0-9.]', '', 'g'), '') AS DOUBLE) AS competitor_price
+           FROM ({latest("competitor_pages")}) l, ds WHERE starts_with(l.url, ds.b) AND l.status = 200)
+SELECT o.request_url, o.product_number, o.our_price, t.competitor_price, t.competitor_price - o.our_price AS difference
+FROM ours o, ds JOIN theirs t ON t.url = ds.b || o.product_number
+WHERE o.our_price IS NOT NULL AND t.competitor_price IS NOT NULL
+"""
+
+BEST_COMPETITOR_PRICE_PER_SKU_SQL = f"""WITH {_SEARCH_PAGES}, {_OFFERS}, {_SITE_PRICES},
+ss AS (SELECT site FROM competitor_sites WHERE search_base_url IS NOT NULL),
+cand AS (SELECT sku, site, price FROM skp
+         UNION ALL
+         SELECT m.sku, ss.site, TRY_CAST(nullif(regexp_replace(m.price, '[^0-9.]', '', 'g'), '') AS DOUBLE)
+         FROM m, ss WHERE m.matched)
+SELECT sku, min(price) AS best_price, arg_min(site, (price, site)) AS best_site, count(*) AS n_candidates
+FROM cand WHERE price IS NOT NULL GROUP BY sku
+"""
+
+# ------------------------------------------------------------------ graphs --
+REDIRECT_CHAIN_RESOLUTION_SQL = """
+WITH RECURSIVE f AS (
+  SELECT url, final_url FROM (SELECT url, final_url, fetched_at FROM store_pages
+                              UNION ALL SELECT url, final_url, fetched_at FROM competitor_pages)
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, final_url DESC NULLS LAST) = 1),
+nx AS (SELECT url, CASE WHEN final_url IS NOT NULL AND final_url <> url THEN final_url END AS nxt FROM f),
+walk(url, cur, hops, path, done, terminal) AS (
+  SELECT url, url, 0, [url], false, NULL::VARCHAR FROM nx
+  UNION ALL
+  SELECT w.url, n.nxt, w.hops + 1, list_append(w.path, n.nxt),
+         n.nxt IS NULL OR list_contains(w.path, n.nxt) OR t.url IS NULL,
+         CASE WHEN list_contains(w.path, n.nxt) THEN NULL ELSE n.nxt END
+  FROM walk w JOIN nx n ON n.url = w.cur LEFT JOIN nx t ON t.url = n.nxt
+  WHERE NOT w.done AND n.nxt IS NOT NULL)
+SELECT w.url, CASE WHEN w.done THEN w.terminal ELSE w.cur END AS terminal_url, CAST(w.hops AS INTEGER) AS hops
+FROM walk w LEFT JOIN nx n ON n.url = w.cur
+WHERE w.done OR n.nxt IS NULL
+"""
+
+PART_NUMBER_EQUIVALENCE_GROUPS_SQL = f"""WITH RECURSIVE {_SEARCH_PAGES}, {_OFFERS},
+e AS (SELECT sku AS a, page_part_number AS b FROM m WHERE matched
+      UNION SELECT sku, page_sku FROM m WHERE matched),
+e2 AS (SELECT a, b FROM e WHERE a IS NOT NULL AND a <> '' AND b IS NOT NULL AND b <> ''
+       UNION SELECT b, a FROM e WHERE a IS NOT NULL AND a <> '' AND b IS NOT NULL AND b <> ''),
+reach(node, other) AS (SELECT a, a FROM e2 UNION SELECT r.node, e2.b FROM reach r JOIN e2 ON e2.a = r.other),
+g AS (SELECT node, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY node)
+SELECT node AS identifier, group_id, group_size FROM g
+"""
