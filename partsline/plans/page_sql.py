@@ -368,3 +368,50 @@ reach(node, other) AS (SELECT a, a FROM e2 UNION SELECT r.node, e2.b FROM reach
 g AS (SELECT node, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY node)
 SELECT node AS identifier, group_id, group_size FROM g
 """
+
+
+# ------------------------------------------------------------ URL list jobs --
+_NOT_HEADER = ("NOT (category IS NOT DISTINCT FROM 'Category Name' AND sub_category IS NOT DISTINCT FROM "
+               "'Product Category' AND product_name IS NOT DISTINCT FROM 'Product Name' "
+               "AND url IS NOT DISTINCT FROM 'URL')")
+# One list row's context per URL: the smallest (category, sub_category, product_name), NULLs first.
+_CONTEXT_ORDER = "ORDER BY category NULLS FIRST, sub_category NULLS FIRST, product_name NULLS FIRST"
+
+DISTINCT_REQUESTS_SQL = f"""
+SELECT url, count(*) AS n_listed, first(category {_CONTEXT_ORDER}) AS category,
+       first(sub_category {_CONTEXT_ORDER}) AS sub_category, first(product_name {_CONTEXT_ORDER}) AS product_name
+FROM crawled_urls WHERE {_NOT_HEADER} AND url IS NOT NULL GROUP BY url
+"""
+
+PRODUCT_NUMBER_FROM_URL_SQL = f"""
+SELECT DISTINCT url, {decode_pn("url")} AS product_number
+FROM crawled_urls WHERE {_NOT_HEADER} AND url IS NOT NULL
+"""
+
+_SCRAPE = f"""
+todo AS (SELECT url, first(category {_CONTEXT_ORDER}) AS category, first(sub_category {_CONTEXT_ORDER}) AS sub_category,
+                first(product_name {_CONTEXT_ORDER}) AS product_name
+         FROM crawled_urls
+         WHERE url IS NOT NULL AND url <> 'URL'
+           AND url NOT IN (SELECT coalesce(request_url, url) FROM prior_products
+                           WHERE coalesce(request_url, url) IS NOT NULL)
+         GROUP BY url),
+sp AS (SELECT * FROM ({latest("store_pages", "url IN (SELECT url FROM todo)")})
+       WHERE status = 200 AND NOT {login_failed("html")}),
+scraped AS (
+  SELECT t.category, t.sub_category, t.product_name, {decode_pn("coalesce(sp.final_url, sp.url)")} AS product_number,
+         {_cell("MSRP Price:", True)} AS msrp_price, {_cell("Our Price:", True)} AS our_price,
+         {_cell("Your Price:", False)} AS your_price,
+         {strip_ws(unent(first_match("html", "<td>[^<]*In Stock", "<td>([^<]*In Stock[^<]*)")))} AS in_stock_status,
+         coalesce(sp.final_url, sp.url) AS url, sp.url AS request_url
+  FROM todo t JOIN sp ON sp.url = t.url)"""
+
+PRODUCT_SCRAPE_SQL = f"WITH {_SCRAPE} SELECT * FROM scraped"
+
+INSIGHTS_OVER_PRODUCTS_SQL = f"""WITH {_SCRAPE},
+products AS (SELECT category, sub_category FROM prior_products UNION ALL SELECT category, sub_category FROM scraped)
+SELECT NULL::VARCHAR AS category, NULL::VARCHAR AS sub_category, count(*) AS n, true AS is_total FROM products
+UNION ALL
+SELECT category, sub_category, count(*), false FROM products
+WHERE category IS NOT NULL AND sub_category IS NOT NULL GROUP BY category, sub_category
+"""
