@@ -20,3 +20,11 @@ def csv_export_catalog(spark: SparkSession, folder: str, path: str | None = None
     """Export a catalog-shaped table (the crawled URL list) as CSV and return what reads back."""
     target = path or f"{work_dir(spark, 'catalog-csv')}/exports/catalog"
     return export_csv(tables.crawled_urls(spark, folder).select(*CATALOG_COLUMNS), target)
+
+
+# Reference SQL (DuckDB dialect): the rows that read back, '' becoming NULL.
+CSV_EXPORT_CATALOG_SQL = """
+SELECT nullif(category, '') AS category, nullif(sub_category, '') AS sub_category,
+       nullif(product_name, '') AS product_name, nullif(url, '') AS url
+FROM crawled_urls
+"""

@@ -415,3 +415,49 @@ UNION ALL
 SELECT category, sub_category, count(*), false FROM products
 WHERE category IS NOT NULL AND sub_category IS NOT NULL GROUP BY category, sub_category
 """
+
+
+# ------------------------------------------------------- all links, reach --
+# Every anchor with an href, quoted or not, and its text with nested tags removed.
+_ANY_ANCHOR = '<a href=(?:"[^"]*"|[^ >"]+)>.*?</a>'
+_ANY_HREF = unent("coalesce(nullif(regexp_extract(m, '^<a href=\"([^\"]*)\"', 1), ''), "
+                  "regexp_extract(m, '^<a href=([^ >\"]+)>', 1))")
+_ANY_TEXT = strip_ws(unent("regexp_replace(regexp_extract(m, '^<a [^>]*>(.*)</a>$', 1), '<[^>]*>', '', 'g')"))
+
+_LINKS = f"""
+cp AS ({_counting("store_pages", "true")}),
+al AS (SELECT url, unnest(regexp_extract_all(html, '{_ANY_ANCHOR}')) AS m,
+              unnest(range(1, 1 + len(regexp_extract_all(html, '{_ANY_ANCHOR}')))) AS position FROM cp)"""
+
+EXTRACT_LINKS_SQL = f"""WITH {_LINKS}
+SELECT url, CAST(position AS INTEGER) AS position, {_ANY_TEXT} AS text, {_ANY_HREF} AS href FROM al
+"""
+
+ORPHAN_PRODUCT_PAGES_SQL = f"""WITH RECURSIVE {_LINKS},
+edge AS (SELECT DISTINCT url AS src,
+                CASE WHEN starts_with({_ANY_HREF}, 'http://') OR starts_with({_ANY_HREF}, 'https://')
+                     THEN {_ANY_HREF} ELSE '{STORE}' || {_ANY_HREF} END AS dst FROM al),
+reached(u) AS (SELECT '{STORE}' UNION SELECT edge.dst FROM reached JOIN edge ON edge.src = reached.u)
+SELECT url FROM cp WHERE starts_with(url, '{STORE}product?') AND url NOT IN (SELECT u FROM reached)
+"""
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH f AS (SELECT DISTINCT url, html, status, final_url, fetched_at FROM store_pages
+           WHERE starts_with(url, '{STORE}product?') AND status = 200 AND NOT {login_failed("html")}),
+p AS (SELECT url, fetched_at, {_cell("Our Price:", True)} AS our_price FROM f),
+w AS (SELECT url, fetched_at, our_price,
+             lag(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at) AS previous_fetched_at,
+             lag(our_price) OVER (PARTITION BY url ORDER BY fetched_at) AS previous_our_price,
+             row_number() OVER (PARTITION BY url ORDER BY fetched_at) AS rn FROM p)
+SELECT url, previous_fetched_at, fetched_at, previous_our_price, our_price FROM w
+WHERE rn > 1 AND our_price IS DISTINCT FROM previous_our_price
+"""
+
+# ----------------------------------------------------- snapshots, streams --
+LATEST_PAGE_SNAPSHOT_SQL = f"SELECT url, html, status, final_url, fetched_at FROM ({latest('store_pages')})"
+COMPETITOR_SNAPSHOT_SQL = f"SELECT url, html, status, final_url, fetched_at FROM ({latest('competitor_pages')})"
+
+RUNNING_CATEGORY_COUNTS_SQL = f"""
+SELECT category, sub_category, count(*) AS n FROM crawled_urls
+WHERE {_NOT_HEADER} AND category IS NOT NULL AND sub_category IS NOT NULL GROUP BY category, sub_category
+"""
