@@ -236,9 +236,16 @@ class SearchMatch:
     """Search every SKU, open each hit, and verify it against the SKU searched."""
 
     def __init__(self, price_list: DataFrame, pages: DataFrame, cfg: SiteConfig,
-                 profile: CompetitorProfile = COMPETITORS):
+                 profile: CompetitorProfile = COMPETITORS, skus: DataFrame | None = None,
+                 materialize_hits: bool = False):
+        """``skus`` limits the work to those SKUs (default: every SKU of ``price_list``).
+
+        With ``materialize_hits`` the hits are checkpointed and only the offer
+        pages they point at are read; otherwise every offer page is read by
+        URL prefix, which keeps the search pages from being repaired twice.
+        """
         base = cfg.search_base_url
-        skus = distinct_skus(price_list)
+        skus = distinct_skus(price_list) if skus is None else skus.select("sku")
         self.searches = skus.select("sku", F.concat(F.lit(base + profile.search_path), "sku").alias("url"))
         search = _latest_of(pages_with_prefix(pages, base + profile.search_path), self.searches)
         hit_anchors = anchors("xml", profile.search_hits)
@@ -247,9 +254,14 @@ class SearchMatch:
                      .select("sku", F.explode(hit_anchors).alias("a"))
                      .select("sku", build_url(base, "a.href").alias("url"))
                      .distinct())
-        # Offer pages are taken by prefix, not by a semi join to the hits, so
-        # the search pages behind the hits are repaired only once.
-        offers = latest_counting_pages(pages_with_prefix(pages, base + profile.offer_path))
+        offer_pages = pages_with_prefix(pages, base + profile.offer_path)
+        if materialize_hits:
+            from partsline.session import materialize
+
+            self.hits = materialize(self.hits)
+            offers = _latest_of(offer_pages, self.hits)
+        else:
+            offers = latest_counting_pages(offer_pages)
         self.offer_pages = offers
         self.offers = offer_fields(offers.where("counts")).select(
             "url", "page_part_number", "page_sku", "title", "price")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partsline.functions.html import first_text, is_login_failure
 from partsline.operators.dedup import drop_header_rows
 from partsline.plans.competitors import SearchMatch, SiteConfig
+from partsline.plans.price_list import distinct_skus
 from partsline.plans.products import product_fields
 from partsline.plans.selectors import COMPETITORS, STORE, StoreProfile, direct_price_path
 from partsline.sources import tables
@@ -137,39 +138,79 @@ def direct_offer_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ search and verify --
 def run_search_match_stream(spark: SparkSession, fetches: DataFrame, price_list: DataFrame, cfg: SiteConfig,
-                            out: str, checkpoint: str) -> None:
+                            out: str, checkpoint: str, buckets: int = 64) -> None:
     """Keep matched and unmatched offers current as search and offer pages arrive.
 
-    Each batch's search and offer fetches are merged into a latest-fetch
-    snapshot (an older fetch never replaces a newer one), and the offer tables
-    are recomputed from the snapshot and replaced.  The result after any batch
-    equals the batch job over everything seen so far, so restarts and reruns
-    leave it unchanged.
+    State kept under ``out``: a latest-fetch snapshot of search and offer pages
+    (an older fetch never replaces a newer one), the hits of every search, and
+    the offer rows; hits and rows are partitioned by a hash bucket of the SKU.
+    Each micro-batch merges its pages into the snapshot, finds the SKU buckets
+    it can change (SKUs whose search page arrived, and SKUs whose known hits
+    point at an offer page that arrived), and recomputes and replaces only
+    those buckets.  After any batch the rows equal the batch job over every
+    page seen so far, so a restart or rerun leaves them unchanged.
     """
     from partsline.plans.reports import read_snapshot, upsert_latest
+    from partsline.session import materialize
+    from partsline.sources.csv_io import scan_or_empty
+    from pyspark.sql import types as T
 
     base = cfg.search_base_url
-    relevant = fetches.where(F.col("url").startswith(base + COMPETITORS.search_path)
-                             | F.col("url").startswith(base + COMPETITORS.offer_path))
-    snapshot = f"{out}/page_snapshot"
+    search_prefix = base + COMPETITORS.search_path
+    offer_prefix = base + COMPETITORS.offer_path
+    relevant = fetches.where(F.col("url").startswith(search_prefix) | F.col("url").startswith(offer_prefix))
+    snapshot, hits_path, rows_path = f"{out}/page_snapshot", f"{out}/hits", f"{out}/offer_rows"
+    hits_schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("url", T.StringType()),
+                                T.StructField("sku_bucket", T.IntegerType())])
+
+    def bucket_of(c: str):
+        return (F.abs(F.xxhash64(c)) % buckets).cast("int")
+
+    def replace_buckets(df: DataFrame, path: str, touched: DataFrame) -> None:
+        # One marker row (sku NULL) per touched bucket, so a bucket left with no
+        # rows is still rewritten; readers drop the markers.
+        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields
+                                   if f.name != "sku_bucket"], "sku_bucket")
+        (df.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sku_bucket").parquet(path))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, df, snapshot)
-        match = SearchMatch(price_list, read_snapshot(spark, snapshot), cfg)
-        rows = match.rows().checkpoint()
-        rows.write.mode("overwrite").parquet(f"{out}/offers")
-        rows.where("matched").select("product_name", "sku", "price", "url") \
-            .write.mode("overwrite").parquet(f"{out}/matched_offers")
-        rows.where(~F.col("matched")).select("sku", "page_part_number", "page_sku", "url") \
-            .write.mode("overwrite").parquet(f"{out}/unmatched_offers")
+        arrived = materialize(df.select(*df.columns))
+        upsert_latest(spark, arrived, snapshot)
+        searched = arrived.where(F.col("url").startswith(search_prefix)).select(
+            F.substring(F.col("url"), len(search_prefix) + 1, 1 << 30).alias("sku"))
+        known_hits = scan_or_empty(spark, hits_path, hits_schema, fmt="parquet").where(F.col("sku").isNotNull())
+        via_offers = known_hits.join(arrived.select("url").distinct(), "url", "left_semi").select("sku")
+        touched = materialize(searched.unionByName(via_offers).select(bucket_of("sku").alias("sku_bucket"))
+                              .distinct())
+        skus = (distinct_skus(price_list).withColumn("sku_bucket", bucket_of("sku"))
+                .join(touched, "sku_bucket", "left_semi"))
+        match = SearchMatch(price_list, read_snapshot(spark, snapshot), cfg, skus=skus, materialize_hits=True)
+        rows = materialize(match.rows().withColumn("sku_bucket", bucket_of("sku")))
+        replace_buckets(match.hits.withColumn("sku_bucket", bucket_of("sku")), hits_path, touched)
+        replace_buckets(rows, rows_path, touched)
 
     _run(relevant.writeStream.foreachBatch(batch), checkpoint)
 
 
+def read_offer_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The current offer rows kept by ``run_search_match_stream`` under ``out``."""
+    rows = spark.read.parquet(f"{out}/offer_rows").where(F.col("sku").isNotNull())
+    return rows.select("sku", "url", "matched", "product_name", "price", "page_part_number", "page_sku")
+
+
+def matched_offers(rows: DataFrame) -> DataFrame:
+    return rows.where("matched").select("product_name", "sku", "price", "url")
+
+
+def unmatched_offers(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("matched")).select("sku", "page_part_number", "page_sku", "url")
+
+
 def competitor_search_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream competitor pages through search-and-verify; return the current offer rows."""
     out = work_dir(spark, "search-match-stream")
     cfg = SiteConfig.of(tables.competitor_sites(spark, folder))
     fetches = table_stream(spark, folder, "competitor_pages", PAGES_SCHEMA)
     run_search_match_stream(spark, fetches, tables.price_list(spark, folder), cfg, out, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/offers")
+    return read_offer_rows(spark, out)

@@ -140,3 +140,33 @@ def test_snapshot_upsert_keeps_newest(spark, tmp_path):
     upsert_latest(spark, late, path)
     got = {r.url: (r.html, r.status) for r in read_snapshot(spark, path).collect()}
     assert got == {"u1": ("new", 200), "u2": ("a", 200), "u3": ("c", 404)}
+
+
+def test_search_match_stream_handles_late_and_out_of_order_pages(spark, tmp_path):
+    from partsline.streaming.jobs import read_offer_rows, run_search_match_stream
+
+    S = "https://search.example.net/"
+    sites = spark.createDataFrame([("Srch", "https://q/{}", S, None, None)],
+                                  "site string, quote_url_template string, search_base_url string, "
+                                  "direct_base_url string, direct_price_id string")
+    pl = spark.createDataFrame([(1, "AB-1"), (2, "CD")], "row_id long, sku string")
+
+    def offer(sku):
+        return (f"<div id=variant-info-wrap><div><h5><span>P</span><span>x</span><span>S</span><span>{sku}</span>"
+                f"</h5></div></div>")
+    hits = '<div id=productholder><ul><li><div><a href="item/1">a</a></div></ul></div>'
+    arrivals = [
+        [page(S + "item/1", offer("AB-1"), minutes=5)],                      # offer before any search
+        [page(S + "isearch3?searchterm=AB-1", hits, minutes=1)],            # search arrives later
+        [page(S + "item/1", offer("CD"), minutes=9)],                        # newer offer page changes the match
+        [page(S + "item/1", offer("AB-1"), minutes=7),                       # late, older fetch: must not win
+         page(S + "isearch3?searchterm=CD", hits, minutes=2)],
+    ]
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    cfg = SiteConfig.of(sites)
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, PAGES_SCHEMA).coalesce(1).write.parquet(str(src / f"b{i}"))
+        stream = spark.readStream.schema(PAGES_SCHEMA).parquet(str(src / "b*"))
+        run_search_match_stream(spark, stream, pl, cfg, out, str(tmp_path / "ckpt"))
+    got = {(r.sku, r.url): r.matched for r in read_offer_rows(spark, out).collect()}
+    assert got == {("AB-1", S + "item/1"): False, ("CD", S + "item/1"): True}
