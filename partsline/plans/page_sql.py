@@ -461,3 +461,10 @@ RUNNING_CATEGORY_COUNTS_SQL = f"""
 SELECT category, sub_category, count(*) AS n FROM crawled_urls
 WHERE {_NOT_HEADER} AND category IS NOT NULL AND sub_category IS NOT NULL GROUP BY category, sub_category
 """
+
+PRICE_SPREAD_PER_SKU_SQL = f"""WITH {_SITE_PRICES}
+SELECT sku, count(*) AS n_sites, min(price) AS min_price, max(price) AS max_price,
+       arg_min(site, (price, site)) AS lowest_site, arg_max(site, (price, site)) AS highest_site,
+       max(price) - min(price) AS spread
+FROM skp GROUP BY sku
+"""

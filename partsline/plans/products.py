@@ -300,3 +300,14 @@ SELECT u.url,
 FROM u LEFT JOIN l ON u.url = l.url
 WHERE l.url IS NULL OR l.status <> 200 OR coalesce(l.lf, false)
 """
+
+_LATIN1_BYTES = ("from_hex(array_to_string(list_transform(string_split(product_name, ''), "
+                 "lambda ch: printf('%02x', ord(ch))), ''))")
+PRODUCT_NAME_ENCODING_REPAIR_SQL = rf"""
+WITH d AS (SELECT DISTINCT product_name FROM crawled_urls WHERE product_name IS NOT NULL),
+x AS (SELECT product_name,
+             coalesce(list_bool_and(list_transform(string_split(product_name, ''), lambda ch: ord(ch) <= 255)), true)
+             AND regexp_matches(product_name, '[\x{{80}}-\x{{ff}}]') AS candidate FROM d),
+y AS (SELECT product_name, CASE WHEN candidate THEN TRY(decode({_LATIN1_BYTES})) END AS fixed FROM x)
+SELECT product_name, coalesce(fixed, product_name) AS repaired, fixed IS NOT NULL AS changed FROM y
+"""
