@@ -293,19 +293,20 @@ class SearchMatch:
             no_page(self.hits, self.offer_pages, "offer"))
 
 
-def _search_match(spark: SparkSession, folder: str) -> SearchMatch:
+def search_match(spark: SparkSession, folder: str) -> SearchMatch:
+    """Search-and-verify over the tables of ``folder``."""
     return SearchMatch(tables.price_list(spark, folder), tables.competitor_pages(spark, folder),
                        _search_cfg(spark, folder))
 
 
 def competitor_search_match(spark: SparkSession, folder: str) -> DataFrame:
     """Search hits of every SKU, split into matched and unmatched by SKU or part number."""
-    return _search_match(spark, folder).rows()
+    return search_match(spark, folder).rows()
 
 
 def run_competitor_search_match(spark: SparkSession, folder: str, output: str) -> None:
     """Append matched and unmatched offers under ``output``; write the errors table."""
-    m = _search_match(spark, folder)
+    m = search_match(spark, folder)
     m.matched_offers().write.mode("append").parquet(f"{output}/matched_offers")
     m.unmatched_offers().write.mode("append").parquet(f"{output}/unmatched_offers")
     m.errors().write.mode("overwrite").parquet(f"{output}/errors")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partsline.functions.html import select_texts
 from partsline.operators.graph import connected_components, follow_chains, reachable
-from partsline.plans.competitors import _search_match
+from partsline.plans.competitors import search_match
 from partsline.plans.selectors import STORE, StoreProfile
 from partsline.sources import tables
 from partsline.sources.pages import latest_counting_pages
@@ -36,7 +36,7 @@ def part_number_equivalence_groups(spark: SparkSession, folder: str) -> DataFram
     matched offer; groups are connected components named by their smallest
     identifier.
     """
-    matched = _search_match(spark, folder).rows().where("matched")
+    matched = search_match(spark, folder).rows().where("matched")
 
     def edges_to(col: str) -> DataFrame:
         return matched.select(F.col("sku").alias("src"), F.col(col).alias("dst"))
