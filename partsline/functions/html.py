@@ -167,7 +167,7 @@ def _normalize_series(html: pd.Series) -> pd.DataFrame:
         try:
             xml_out.append(html_to_xml(doc))
             err_out.append(None)
-        except (RecursionError, ValueError, TypeError, AssertionError) as exc:
+        except Exception as exc:  # one unrepairable page must not fail the job; it gets an error value
             xml_out.append(None)
             err_out.append(f"{type(exc).__name__}: {exc}")
     return pd.DataFrame({"xml": xml_out, "error": err_out})

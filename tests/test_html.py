@@ -51,3 +51,31 @@ def test_login_failure(spark):
     df = spark.createDataFrame([(p,) for p in pages], "html string")
     got = [r[0] for r in df.select(is_login_failure("html", normalize_html("html").xml)).collect()]
     assert got == [True, False, False, False]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+TOKENS = ["<a href=x>", "<a>", "</a>", "<td>", "</td>", "<tr>", "<table>", "</table>", "<p>", "<br>", "<li>",
+          "<span class='price'>", "</span>", "&nbsp;", "&amp;", "&#0;", "&#xD800;", "<!--", "-->", "<!DOCTYPE html>",
+          "<![CDATA[", "]]>", "<?xml ?>", "<b", "<x:y>", "<a href='1' href='2'>", "<div id=\"a\" @click=z>", "\x00",
+          "\x1f", "é", "<", ">", "&", "text", " ", "\n", "</html>", "<html lang=en>", "<script>if (a<b) {}</script>"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(TOKENS), max_size=40))
+def test_repair_never_breaks(parts):
+    # made-up markup fragments, including broken and hostile ones
+    doc = "".join(parts)
+    out = _normalize_one(doc)
+    if out["xml"] is not None:
+        ET.fromstring(out["xml"])
+    else:
+        assert out["error"]
+
+
+def _normalize_one(doc):
+    import pandas as pd
+
+    from partsline.functions.html import _normalize_series
+    return _normalize_series(pd.Series([doc])).iloc[0].to_dict()

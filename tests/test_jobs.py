@@ -18,6 +18,7 @@ def page(url, html, status=200, final=None, minutes=0):
     return (url, html, status, final, T0 + dt.timedelta(minutes=minutes))
 
 
+# A small shop made up for the tests: home, category, listing and product pages.
 HOME = ('<div id=ProductCategories><table><tr><td>All</td></tr><tr><td><ul>'
         '<li><div><a href="browse?c=1"> Brakes </a></div><li><div><a href="browse?s=other">Other</a></div>'
         '<li><div><a href="browse?c=2">other</a></div><li><div><a>Broken</a></div></ul></td></tr></table></div>')

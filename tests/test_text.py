@@ -65,6 +65,7 @@ def test_disambiguate_name_nulls(spark):
 
 
 def test_mojibake_repair(spark):
+    # made-up names, garbled here on purpose by decoding their UTF-8 bytes as Latin-1
     good = ["Café Racer", "10–12 mm", "Ø 63.5", "plain"]
     garbled = [g.encode("utf-8").decode("latin-1") for g in good]
     values = garbled + ["Ã(", "naïve", "Ø"]
