@@ -88,3 +88,27 @@ def test_product_stream_brute_force(spark, sf001):
     assert set(got) == set(qualifying)
     for url, r in got.items():
         assert r.our_price in qualifying[url]
+
+
+def test_quantiles_within_rank_error(spark, sf001):
+    import math
+
+    from partsline.plans.page_sql import QUOTE_PAGE_PRICES_SQL
+
+    con = duckdb.connect()
+    for t in ["competitor_pages", "competitor_sites"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+    prices = collections.defaultdict(list)
+    for site, price in con.execute(f"SELECT site, price FROM ({QUOTE_PAGE_PRICES_SQL}) WHERE price IS NOT NULL").fetchall():
+        prices[site].append(price)
+    got = {r.site: r for r in competitors.approx_quote_price_quantiles(spark, sf001).collect()}
+    assert set(got) == set(prices)
+    for site, values in prices.items():
+        values.sort()
+        n = len(values)
+        assert got[site].n_prices == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, v in ((0.5, got[site].p50), (0.9, got[site].p90)):
+            target = math.ceil(q * n)
+            window = values[max(0, target - 1 - slack): target + slack]
+            assert v in window
