@@ -17,30 +17,52 @@ from pyspark.sql import functions as F
 from partsline.session import materialize as _cut
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = _both_ways(edges)
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    return (both.join(smallest, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller-or-equal neighbours to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("dst") <= F.col("src"))
+    smallest = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = lower.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    own = smallest.select("src", F.col("m").alias("dst"))
+    return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size) for an undirected graph given as (src, dst) edges.
 
-    ``component`` is the smallest node of the component.  Minimum-label
-    propagation: every node repeatedly takes the smallest label among itself
-    and its neighbours; rounds grow with the component's diameter.
+    ``component`` is the smallest node of the component.  Alternating
+    large-star and small-star rounds (Kiveris et al., 2014) turn every
+    component into a star around its smallest node; the number of rounds grows
+    with the logarithm of the component size, not with its diameter, and each
+    round is a grouped minimum plus a join, so a hub node is one skewed join
+    partition rather than one task's worth of neighbours.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .distinct())
-    both = _cut(both)
-    labels = _cut(both.groupBy(F.col("src").alias("node"))
-                  .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    clean = _cut(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                 .distinct())
+    nodes = _both_ways(clean).select(F.col("src").alias("node")).distinct()
+    current = clean.where(F.col("src") != F.col("dst"))
     while True:
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = _cut(labels.join(offered, "node", "left")
-                       .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                               (F.col("offer") < F.col("label")).alias("_changed")))
-        if updated.where("_changed").limit(1).count() == 0:
-            labels = updated.drop("_changed")
+        after = _cut(_small_star(_large_star(current)))
+        changed = after.exceptAll(current).unionByName(current.exceptAll(after)).limit(1).count()
+        current = after
+        if changed == 0:
             break
-        labels = updated.drop("_changed")
+    # Every edge now joins a node to its component's smallest node.
+    centre = _both_ways(current).groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
+    labels = (nodes.join(centre, "node", "left")
+              .select("node", F.least(F.col("node"), F.coalesce("m", F.col("node"))).alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 

@@ -88,6 +88,16 @@ def test_connected_components_brute_force(spark):
     assert got == _union_find(edges)
 
 
+def test_connected_components_long_path(spark):
+    # a path of 300 nodes, numbered so that labels must travel far
+    names = [f"p{i:04d}" for i in range(300)]
+    order = names[::2] + names[1::2][::-1]
+    edges = list(zip(order, order[1:]))
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {(r.component, r.size) for r in connected_components(df).collect()}
+    assert got == {("p0000", 300)}
+
+
 def test_follow_chains_and_reachable(spark):
     hops = spark.createDataFrame(
         [("a", "b"), ("b", "c"), ("c", None), ("x", "y"), ("y", "x"), ("p", "q"), ("s", None)],
