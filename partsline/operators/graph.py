@@ -93,13 +93,43 @@ def follow_chains(next_hop: DataFrame) -> DataFrame:
     ends.  A step is taken while the target is a known url.  Returns (url,
     terminal_url, hops): the terminal is the last url reached, or the first
     target that is not known; on a cycle it is NULL and ``hops`` counts the
-    steps up to the repeat.  Each round advances every open chain one step;
-    finished chains leave the loop.
+    steps up to the first repeated url.
+
+    Pointer jumping: each round every open url jumps to where its current
+    target's jump leads, so a chain of length L is resolved in about log2(L)
+    rounds.  A url whose jumps exceed the number of known urls must be caught
+    in a loop; only those few are then walked step by step to count the steps
+    up to the repeat.
     """
     known = _cut(next_hop.select("url", "next").distinct())
+    n_known = known.count()
+    targets = known.select(F.col("url").alias("next"), F.lit(True).alias("_known"))
+    state = _cut(known.join(targets, "next", "left").select(
+        "url", F.coalesce("next", "url").alias("jump"),
+        F.when(F.col("next").isNull(), 0).otherwise(1).cast("long").alias("dist"),
+        (F.col("next").isNotNull() & F.col("_known").isNotNull()).alias("open")))
+    while state.where(F.col("open") & (F.col("dist") <= n_known)).limit(1).count() > 0:
+        ahead = state.select(F.col("url").alias("jump"), F.col("jump").alias("_j"),
+                             F.col("dist").alias("_d"), F.col("open").alias("_o"))
+        moving = F.col("open") & (F.col("dist") <= n_known)
+        state = _cut(state.join(ahead, "jump", "left").select(
+            "url",
+            F.when(moving, F.col("_j")).otherwise(F.col("jump")).alias("jump"),
+            F.when(moving, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
+            F.when(moving, F.col("_o")).otherwise(F.col("open")).alias("open")))
+    ended = state.where(~F.col("open")).select(
+        "url", F.col("jump").alias("terminal_url"), F.col("dist").cast("int").alias("hops"))
+    looping = state.where("open").select("url")
+    if looping.limit(1).count() == 0:
+        return ended
+    return ended.unionByName(_walk_steps(known, looping))
+
+
+def _walk_steps(known: DataFrame, starts: DataFrame) -> DataFrame:
+    """Step-by-step walk from the urls in ``starts``, one hop per round (see ``follow_chains``)."""
     targets = known.select(F.col("url").alias("next"), F.lit(True).alias("_known"))
-    active = _cut(known.select("url", F.col("url").alias("cur"), F.lit(0).alias("hops"),
-                               F.array("url").alias("path")))
+    active = _cut(starts.select("url", F.col("url").alias("cur"), F.lit(0).alias("hops"),
+                                F.array("url").alias("path")))
     finished: DataFrame | None = None
     while True:
         step = (active.join(known.withColumnRenamed("url", "cur"), "cur", "left")

@@ -98,6 +98,15 @@ def test_connected_components_long_path(spark):
     assert got == {("p0000", 300)}
 
 
+def test_follow_long_chain(spark):
+    # one 500-hop chain ending at an unfetched url, plus a loop entered from a tail
+    rows = [(f"u{i}", f"u{i + 1}") for i in range(500)] + [("t", "l1"), ("l1", "l2"), ("l2", "l3"), ("l3", "l1")]
+    df = spark.createDataFrame(rows, "url string, next string")
+    got = {r.url: (r.terminal_url, r.hops) for r in follow_chains(df).collect()}
+    assert got["u0"] == ("u500", 500) and got["u499"] == ("u500", 1)
+    assert got["t"] == (None, 4) and got["l2"] == (None, 3)
+
+
 def test_follow_chains_and_reachable(spark):
     hops = spark.createDataFrame(
         [("a", "b"), ("b", "c"), ("c", None), ("x", "y"), ("y", "x"), ("p", "q"), ("s", None)],
