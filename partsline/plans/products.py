@@ -8,7 +8,7 @@ go to an errors table; the job carries on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsline.functions.html import first_text, is_login_failure
@@ -216,20 +216,20 @@ def redirected_product_pages(spark: SparkSession, folder: str) -> DataFrame:
 def price_change_log(spark: SparkSession, folder: str, profile: StoreProfile = STORE) -> DataFrame:
     """Consecutive fetches of a product page whose displayed 'Our Price' differs.
 
-    Identical fetch rows count once.  Extraction runs per fetch before the
-    window, so the window sorts only (url, fetched_at, price) rows.
+    Identical fetch rows count once.  Extraction runs per fetch; the ordering
+    by fetch time is done by ``consecutive_pairs``, which splits a URL with
+    very many fetches over several tasks.
     """
+    from partsline.operators.ordered import consecutive_pairs
+
     fetches = (pages_with_prefix(tables.store_pages(spark, folder), profile.product_prefix)
                .where(F.col("status") == 200).distinct())
     parsed = with_xml(fetches)
     priced = (parsed.where(~is_login_failure("html", "xml"))
               .select("url", "fetched_at", first_text("xml", profile.our_price).alias("our_price"),
                       F.xxhash64("html", "final_url").alias("_tie")))
-    w = Window.partitionBy("url").orderBy("fetched_at", "_tie")
-    with_prev = (priced.withColumn("previous_our_price", F.lag("our_price").over(w))
-                 .withColumn("previous_fetched_at", F.lag("fetched_at").over(w))
-                 .withColumn("_rn", F.row_number().over(w)))
-    return (with_prev.where((F.col("_rn") > 1) & ~F.col("our_price").eqNullSafe(F.col("previous_our_price")))
+    pairs = consecutive_pairs(priced, "url", ["fetched_at", "_tie"], ["our_price"])
+    return (pairs.where(~F.col("our_price").eqNullSafe(F.col("previous_our_price")))
             .select("url", "previous_fetched_at", "fetched_at", "previous_our_price", "our_price"))
 
 

@@ -98,6 +98,23 @@ def test_connected_components_long_path(spark):
     assert got == {("p0000", 300)}
 
 
+def test_consecutive_pairs_split_hot_key(spark):
+    from partsline.operators.ordered import consecutive_pairs
+
+    rng = random.Random(9)
+    rows = [("hot", t, rng.choice("ab")) for t in range(400)] + [(f"k{i}", t, "a") for i in range(20) for t in range(3)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = sorted(tuple(r) for r in consecutive_pairs(df, "k", ["t"], ["v"], slices=8)
+                 .select("k", "previous_t", "t", "previous_v", "v").collect())
+    by_key = collections.defaultdict(list)
+    for k, t, v in rows:
+        by_key[k].append((t, v))
+    want = sorted((k, a[0], b[0], a[1], b[1]) for k, seq in by_key.items()
+                  for a, b in zip(sorted(seq), sorted(seq)[1:]))
+    assert got == want
+
+
 def test_follow_long_chain(spark):
     # one 500-hop chain ending at an unfetched url, plus a loop entered from a tail
     rows = [(f"u{i}", f"u{i + 1}") for i in range(500)] + [("t", "l1"), ("l1", "l2"), ("l2", "l3"), ("l3", "l1")]
