@@ -50,14 +50,15 @@ class SiteConfig:
 
     @staticmethod
     def of(sites: DataFrame) -> "SiteConfig":
-        rows = sites.select("site", "search_base_url", "direct_base_url", "direct_price_id").limit(MAX_SITES + 1).collect()
-        if len(rows) > MAX_SITES:
+        columns = ["site", "search_base_url", "direct_base_url", "direct_price_id"]
+        in_table_order = sites.select(*columns).limit(MAX_SITES + 1).collect()
+        if len(in_table_order) > MAX_SITES:
             raise ValueError("competitor site table is too large to be a site list")
-        rows = sorted(rows, key=lambda r: r["site"])
+        rows = sorted(in_table_order, key=lambda r: r["site"])
         search = [r for r in rows if r["search_base_url"]]
         direct = [r for r in rows if r["direct_base_url"]]
         return SiteConfig(
-            sites=tuple(r["site"] for r in sites.select("site").collect()),
+            sites=tuple(r["site"] for r in in_table_order),
             search_site=search[0]["site"] if search else None,
             search_base_url=search[0]["search_base_url"] if search else None,
             direct_site=direct[0]["site"] if direct else None,
