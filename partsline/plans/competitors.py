@@ -130,6 +130,11 @@ def competitor_price_matrix_full(spark: SparkSession, folder: str) -> DataFrame:
     return price_matrix(rows, tables.competitor_pages(spark, folder), sites, names)
 
 
+def run_competitor_price_matrix_full(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the full price matrix to ``output``, replacing earlier output."""
+    competitor_price_matrix_full(spark, folder).write.mode("overwrite").parquet(output)
+
+
 def competitor_price_matrix(spark: SparkSession, folder: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Up to ``k`` seeded sample lines per brand, priced at every competitor site."""
     sites = tables.competitor_sites(spark, folder)

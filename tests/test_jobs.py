@@ -171,3 +171,23 @@ def test_search_match_stream_handles_late_and_out_of_order_pages(spark, tmp_path
         run_search_match_stream(spark, stream, pl, cfg, out, str(tmp_path / "ckpt"))
     got = {(r.sku, r.url): r.matched for r in read_offer_rows(spark, out).collect()}
     assert got == {("AB-1", S + "item/1"): False, ("CD", S + "item/1"): True}
+
+
+def test_run_jobs_write_and_resume(spark, data_root, tmp_path):
+    from partsline.plans.catalog import run_catalog_discovery
+    from partsline.plans.products import run_product_scrape
+
+    folder = f"{data_root}/sf0.001"
+    run_catalog_discovery(spark, folder, str(tmp_path / "walk"))
+    assert spark.read.parquet(str(tmp_path / "walk" / "catalog")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "walk" / "errors")).columns == ["stage", "key", "message"]
+
+    products = str(tmp_path / "products")
+    run_product_scrape(spark, folder, products, str(tmp_path / "scrape1"))
+    first = spark.read.parquet(products).count()
+    run_product_scrape(spark, folder, products, str(tmp_path / "scrape2"))
+    table = spark.read.parquet(products)
+    assert first > 0 and table.count() == first
+    assert table.select("request_url").distinct().count() == first
+    total = [r.n for r in spark.read.parquet(str(tmp_path / "scrape2" / "insights")).collect() if r.is_total]
+    assert total == [first]
