@@ -434,3 +434,26 @@ def price_spread_per_sku(spark: SparkSession, folder: str) -> DataFrame:
                  F.min(F.struct("price", "site"))["site"].alias("lowest_site"),
                  F.max(F.struct("price", "site"))["site"].alias("highest_site"))
             .withColumn("spread", F.col("max_price") - F.col("min_price")))
+
+
+def price_position_per_brand(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per brand: how our list prices compare with the best competitor price of the same SKU.
+
+    Our price of a (brand, SKU) is its lowest parsed list price; the competitor
+    price is ``best_competitor_price_per_sku``'s.  Counts of SKUs where we are
+    cheaper, dearer or equal, and the approximate median of our price divided
+    by theirs (a sketch per brand, so a brand with millions of SKUs is fine).
+    """
+    ours = (tables.price_list(spark, folder).where(F.col("brand").isNotNull() & F.col("sku").isNotNull())
+            .select("brand", "sku", parse_price("list_price").alias("p"))
+            .where(F.col("p").isNotNull() & (F.col("p") > 0))
+            .groupBy("brand", "sku").agg(F.min("p").alias("our_price")))
+    best = best_competitor_price_per_sku(spark, folder).where(F.col("best_price") > 0)
+    j = ours.join(best.select("sku", "best_price"), "sku")
+    return (j.groupBy("brand")
+            .agg(F.count(F.lit(1)).alias("n_skus"),
+                 F.count_if(F.col("our_price") < F.col("best_price")).alias("n_cheaper"),
+                 F.count_if(F.col("our_price") > F.col("best_price")).alias("n_dearer"),
+                 F.count_if(F.col("our_price") == F.col("best_price")).alias("n_equal"),
+                 F.percentile_approx(F.col("our_price") / F.col("best_price"), 0.5, accuracy)
+                 .alias("median_price_ratio")))

@@ -112,3 +112,38 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             window = values[max(0, target - 1 - slack): target + slack]
             assert v in window
+
+
+def test_price_position_against_brute_force(spark, sf001):
+    import math
+
+    from partsline.plans.page_sql import BEST_COMPETITOR_PRICE_PER_SKU_SQL
+
+    con = duckdb.connect()
+    for t in ["price_list", "competitor_pages", "competitor_sites"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+    best = dict(con.execute(f"SELECT sku, best_price FROM ({BEST_COMPETITOR_PRICE_PER_SKU_SQL})").fetchall())
+    ours = collections.defaultdict(dict)
+    for brand, sku, text in con.execute("SELECT brand, sku, list_price FROM price_list "
+                                        "WHERE brand IS NOT NULL AND sku IS NOT NULL").fetchall():
+        cleaned = re.sub(r"[^0-9.]", "", text or "")
+        try:
+            p = float(cleaned)
+        except ValueError:
+            continue
+        if p > 0:
+            ours[brand][sku] = min(p, ours[brand].get(sku, p))
+    want = {}
+    for brand, skus in ours.items():
+        pairs = [(p, best[s]) for s, p in skus.items() if best.get(s, 0) > 0]
+        if pairs:
+            want[brand] = (len(pairs), sum(a < b for a, b in pairs), sum(a > b for a, b in pairs),
+                           sum(a == b for a, b in pairs), sorted(a / b for a, b in pairs))
+    got = {r.brand: r for r in competitors.price_position_per_brand(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for brand, (n, cheaper, dearer, equal, ratios) in want.items():
+        r = got[brand]
+        assert (r.n_skus, r.n_cheaper, r.n_dearer, r.n_equal) == (n, cheaper, dearer, equal)
+        k = math.ceil(0.5 * n)
+        slack = max(1, math.ceil(0.01 * n))
+        assert any(abs(r.median_price_ratio - x) < 1e-9 for x in ratios[max(0, k - 1 - slack): k + slack])
