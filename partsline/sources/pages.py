@@ -52,12 +52,19 @@ def flag_login_failure(pages: DataFrame) -> DataFrame:
     return pages.withColumn("login_failed", is_login_failure("html", "xml"))
 
 
+# Columns of a page table that is already one repaired latest fetch per URL.
+REPAIRED_COLUMNS = {"url", "xml", "counts", "login_failed"}
+
+
 def latest_counting_pages(pages: DataFrame) -> DataFrame:
     """The latest fetch of each URL with ``xml``, ``counts`` and ``login_failed``.
 
     ``counts`` is true when the latest fetch has status 200 and is not a
-    login-failure page.  Only status-200 pages are repaired.
+    login-failure page.  Only status-200 pages are repaired.  A repaired
+    snapshot (see ``write_repaired_snapshot``) is returned as it is.
     """
+    if REPAIRED_COLUMNS <= set(pages.columns):
+        return pages
     latest = latest_fetch(pages)
     repaired = flag_login_failure(with_xml(latest, F.col("status") == 200))
     return repaired.withColumn("counts", (F.col("status") == 200) & ~F.col("login_failed"))
@@ -80,6 +87,19 @@ def counting_pages(pages: DataFrame) -> DataFrame:
     return latest_counting_pages(pages).where("counts")
 
 
+def write_repaired_snapshot(pages: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Store the latest fetch of every URL, repaired and checked, for many jobs to read.
+
+    Jobs given this table skip both the latest-fetch aggregation and the HTML
+    repair.  It is range-partitioned and sorted by URL, so each Parquet row
+    group covers a narrow URL range and the jobs' URL-prefix filters skip the
+    row groups of other page kinds.
+    """
+    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (latest_counting_pages(pages).repartitionByRange(n, "url").sortWithinPartitions("url")
+     .write.mode("overwrite").parquet(path))
+
+
 def pages_with_prefix(pages: DataFrame, prefix: str) -> DataFrame:
     """Fetches whose URL starts with ``prefix`` (pushed down to the scan)."""
     return pages.where(F.col("url").startswith(prefix))
@@ -90,5 +110,5 @@ def effective_url(final_url: str = "final_url", url: str = "url") -> Column:
     return F.coalesce(F.col(final_url), F.col(url))
 
 
-__all__ = ["latest_fetch", "latest_fetch_outcome", "with_xml", "flag_login_failure", "latest_counting_pages",
+__all__ = ["latest_fetch", "latest_fetch_outcome", "with_xml", "write_repaired_snapshot", "flag_login_failure", "latest_counting_pages",
            "counting_pages", "pages_with_prefix", "effective_url", "PAGE_COLUMNS"]

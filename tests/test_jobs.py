@@ -191,3 +191,17 @@ def test_run_jobs_write_and_resume(spark, data_root, tmp_path):
     assert table.select("request_url").distinct().count() == first
     total = [r.n for r in spark.read.parquet(str(tmp_path / "scrape2" / "insights")).collect() if r.is_total]
     assert total == [first]
+
+
+def test_jobs_read_a_repaired_snapshot(spark, store, tmp_path):
+    from partsline.plans.products import details_of
+    from partsline.sources.pages import write_repaired_snapshot
+
+    path = str(tmp_path / "repaired")
+    write_repaired_snapshot(store, path, partitions=3)
+    snapshot = spark.read.parquet(path)
+    assert snapshot.count() == store.select("url").distinct().count()
+    walked = CatalogWalk(snapshot)
+    assert sorted(map(tuple, walked.catalog().collect())) == sorted(map(tuple, CatalogWalk(store).catalog().collect()))
+    assert sorted(map(tuple, details_of(snapshot).collect())) == sorted(map(tuple, details_of(store).collect()))
+    assert "ArrowEvalPython" not in details_of(snapshot)._jdf.queryExecution().executedPlan().toString()
