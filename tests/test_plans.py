@@ -47,3 +47,11 @@ def test_duplicate_flag_is_a_join_not_a_window(spark, sf001):
     plan = _plan(price_list.unique_product_names(spark, sf001))
     assert "Window" not in plan
     assert "Join" in plan
+
+
+def test_price_changes_window_by_url_slice(spark, sf001):
+    plan = _plan(products.price_change_log(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_slice" in line or "url" not in line.split("windowspecdefinition(")[-1].split(",")[0]
+                           for line in windows)
+    assert "RangePartitioning" in plan or "repartitionByRange" in plan or "rangepartitioning" in plan.lower()
