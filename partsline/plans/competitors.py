@@ -12,7 +12,8 @@ Every lookup is an equi-join of wanted URLs to the page table; the pages are
 restricted to wanted URLs before the latest fetch is taken and before any HTML
 is repaired.  The competitor site table is a short, fixed list of sites; its
 few values that must become XPath literals or URL prefixes are read once on
-the driver (``SiteConfig``), and it is broadcast where it is joined.
+the driver (``SiteConfig``, which refuses a table too long to be a site
+list), and it is broadcast after a size check where it is joined.
 """
 
 from __future__ import annotations
@@ -27,16 +28,12 @@ from partsline.functions.text import build_url, parse_price, strip_text
 from partsline.operators.broadcast import broadcast_if_small
 from partsline.operators.reshape import pivot_values
 from partsline.operators.sampling import fixed_sample, stratified_sample
-from partsline.plans.price_list import distinct_skus, quote_urls
+from partsline.plans.price_list import MAX_SITES, distinct_skus, quote_urls
 from partsline.plans.selectors import COMPETITORS, CompetitorProfile, direct_price_path
 from partsline.sources import tables
 from partsline.sources.pages import latest_counting_pages, latest_fetch, pages_with_prefix, with_xml
 from partsline.sources.tables import PRICE_LIST_COLUMNS
 
-# A competitor list longer than this is not a site list; refuse to read it on the driver.
-MAX_SITES = 10_000
-
-
 @dataclass(frozen=True)
 class SiteConfig:
     """Per-site values needed as literals: site names, search site, direct site."""

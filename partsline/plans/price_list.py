@@ -11,7 +11,8 @@ from partsline.sources import tables
 from partsline.sources.tables import PRICE_LIST_COLUMNS
 
 CONTENT_COLUMNS = ["brand", "sku", "description", "list_price", "upc", "discontinued"]
-# Site lists longer than this are not broadcast.
+# A competitor table longer than this is not a site list: it is neither
+# broadcast nor read on the driver.
 MAX_SITES = 10_000
 
 
