@@ -132,14 +132,18 @@ _LAST = "regexp_extract(regexp_extract(html, '<div class=Border>(.*?)</div>', 1)
 # counts (n), listing pages (l) and product links (k).
 _WALK = f"""
 home AS ({_counting("store_pages", f"url = '{STORE}'")}),
-c AS (SELECT unnest(regexp_extract_all({_CATEGORY_ROW}, '<li><div>{_ANCHOR}')) AS m FROM home),
-cats AS (SELECT {_ANCHOR_TEXT} AS category, '{STORE}' || {_ANCHOR_HREF} AS url FROM c),
+c AS (SELECT unnest(regexp_extract_all({_CATEGORY_ROW}, '<li><div>{_ANCHOR}')) AS m,
+             unnest(range(1, 1 + len(regexp_extract_all({_CATEGORY_ROW}, '<li><div>{_ANCHOR}')))) AS cat_pos
+      FROM home),
+cats AS (SELECT cat_pos, {_ANCHOR_TEXT} AS category, '{STORE}' || {_ANCHOR_HREF} AS url FROM c),
 catpages AS ({_counting("store_pages", "true")}),
-sa AS (SELECT cats.category, unnest(regexp_extract_all(p.html, '{_SUB_ROW}')) AS row
+sa AS (SELECT cats.cat_pos, cats.category, unnest(regexp_extract_all(p.html, '{_SUB_ROW}')) AS row,
+              unnest(range(1, 1 + len(regexp_extract_all(p.html, '{_SUB_ROW}')))) AS sub_pos
        FROM cats JOIN catpages p ON p.url = cats.url WHERE cats.category <> 'Other'),
-s AS (SELECT category, 'Other' AS sub_category, url FROM cats WHERE category = 'Other'
+s AS (SELECT cat_pos, 0 AS sub_pos, category, 'Other' AS sub_category, url FROM cats WHERE category = 'Other'
       UNION ALL
-      SELECT category, {_ANCHOR_TEXT.replace("(m,", "(regexp_extract(row, '(<a .*)', 1),")} AS sub_category,
+      SELECT cat_pos, sub_pos, category,
+             {_ANCHOR_TEXT.replace("(m,", "(regexp_extract(row, '(<a .*)', 1),")} AS sub_category,
              '{STORE}' || {_ANCHOR_HREF.replace("(m,", "(row,")} AS url FROM sa),
 n AS (SELECT p.url, coalesce(TRY_CAST(nullif(regexp_extract({unent(_LAST)}, 'page=([0-9]+)', 1), '') AS INTEGER), 1)
              AS n_pages
@@ -159,9 +163,11 @@ LISTING_PAGE_COUNT_SQL = f"WITH {_WALK} SELECT url, n_pages FROM n"
 
 EXPAND_LISTING_PAGES_SQL = f"WITH {_WALK} SELECT url, page_no, page_url FROM l"
 
-# A sub-category URL reached twice keeps one context: the smallest (category, sub_category).
+# A sub-category URL reached twice keeps the context of its first link in page order.
+_CONTEXT = "ctx AS (SELECT url, first((category, sub_category) ORDER BY cat_pos, sub_pos) AS cs FROM s GROUP BY url)"
+
 CATALOG_DISCOVERY_SQL = f"""WITH {_WALK},
-ctx AS (SELECT url, min((category, sub_category)) AS cs FROM s GROUP BY url)
+{_CONTEXT}
 SELECT ctx.cs[1] AS category, ctx.cs[2] AS sub_category, {_ANCHOR_TEXT} AS product_name,
        '{STORE}' || {_ANCHOR_HREF} AS url
 FROM k JOIN l ON k.page_url = l.page_url JOIN ctx ON ctx.url = l.url
@@ -284,7 +290,7 @@ FROM pd WHERE url <> request_url
 """
 
 _CATALOG = f"""{_WALK},
-ctx AS (SELECT url, min((category, sub_category)) AS cs FROM s GROUP BY url),
+{_CONTEXT},
 cat AS (SELECT ctx.cs[1] AS category, ctx.cs[2] AS sub_category, {_ANCHOR_TEXT} AS product_name,
                '{STORE}' || {_ANCHOR_HREF} AS url
         FROM k JOIN l ON k.page_url = l.page_url JOIN ctx ON ctx.url = l.url)"""

@@ -205,3 +205,16 @@ def test_jobs_read_a_repaired_snapshot(spark, store, tmp_path):
     assert sorted(map(tuple, walked.catalog().collect())) == sorted(map(tuple, CatalogWalk(store).catalog().collect()))
     assert sorted(map(tuple, details_of(snapshot).collect())) == sorted(map(tuple, details_of(store).collect()))
     assert "ArrowEvalPython" not in details_of(snapshot)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shared_subcategory_url_keeps_first_context(spark):
+    home = ('<div id=ProductCategories><table><tr><td></td></tr><tr><td><ul>'
+            '<li><div><a href="browse?c=2">Zeta</a></div><li><div><a href="browse?c=1">Alpha</a></div></ul></td></tr>'
+            '</table></div>')
+    cat = '<table class=BrowseContent><tr><td></td><td><a href="browse?s=9">{}</a></td></tr></table>'
+    rows = [page(B, home), page(B + "browse?c=2", cat.format("Zsub")), page(B + "browse?c=1", cat.format("Asub")),
+            page(B + "browse?s=9", '<div class=ProductHeader><a href="product?pn=1">P</a></div>')]
+    walk = CatalogWalk(spark.createDataFrame(rows, PAGES_SCHEMA))
+    assert [tuple(r) for r in walk.catalog().collect()] == [("Zeta", "Zsub", "P", B + "product?pn=1")]
+    assert sorted(tuple(r) for r in walk.subcategory_links().collect()) == [
+        ("Alpha", "Asub", B + "browse?s=9"), ("Zeta", "Zsub", B + "browse?s=9")]
