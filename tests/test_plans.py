@@ -55,3 +55,32 @@ def test_price_changes_window_by_url_slice(spark, sf001):
     assert windows and all("_slice" in line or "url" not in line.split("windowspecdefinition(")[-1].split(",")[0]
                            for line in windows)
     assert "RangePartitioning" in plan or "repartitionByRange" in plan or "rangepartitioning" in plan.lower()
+
+
+def test_hot_description_join_is_split(spark):
+    # one made-up description on a third of all rows; thresholds scaled down to this size
+    from pyspark.sql import functions as F
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.range(30000).select(
+            F.col("id").alias("row_id"), F.concat(F.lit("S"), F.col("id")).alias("sku"),
+            F.when(F.col("id") % 3 == 0, F.lit("hot description"))
+            .otherwise(F.concat(F.lit("d"), (F.col("id") % 5000).cast("string"))).alias("description"))
+        out = price_list.rename_duplicates(df)
+        rows = out.collect()
+        assert sum(r.modified_name == f"hot description - {r.sku}" for r in rows) == 10000
+        assert "SortMergeJoin(skew=true)" in _plan(out)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
