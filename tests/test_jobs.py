@@ -218,3 +218,14 @@ def test_shared_subcategory_url_keeps_first_context(spark):
     assert [tuple(r) for r in walk.catalog().collect()] == [("Zeta", "Zsub", "P", B + "product?pn=1")]
     assert sorted(tuple(r) for r in walk.subcategory_links().collect()) == [
         ("Alpha", "Asub", B + "browse?s=9"), ("Zeta", "Zsub", B + "browse?s=9")]
+
+
+def test_repair_error_summary(spark):
+    from partsline.plans.reports import repair_error_summary
+
+    # made-up pages: one nested far too deep to repair, two ordinary ones
+    pages = spark.createDataFrame(
+        [("store_pages", "https://a.test/x", "<b>" * 5000), ("store_pages", "https://a.test/y", "<p>ok"),
+         ("competitor_pages", "https://b.test/z", None)], "source string, url string, html string")
+    got = [tuple(r) for r in repair_error_summary(pages).collect()]
+    assert got == [("store_pages", "a.test", "RecursionError", 1, 1)]
