@@ -474,3 +474,46 @@ SELECT sku, count(*) AS n_sites, min(price) AS min_price, max(price) AS max_pric
        max(price) - min(price) AS spread
 FROM skp GROUP BY sku
 """
+
+PRODUCT_SCRAPE_ERRORS_SQL = f"""WITH {_SCRAPE},
+lf AS (SELECT url, status, {login_failed("html")} AS lf FROM ({latest("store_pages", "url IN (SELECT url FROM todo)")}))
+SELECT 'product' AS stage, t.url AS key,
+       CASE WHEN lf.url IS NULL THEN 'no fetched page'
+            WHEN lf.status <> 200 THEN 'status ' || lf.status
+            ELSE 'login failed' END AS message
+FROM todo t LEFT JOIN lf ON lf.url = t.url
+WHERE lf.url IS NULL OR lf.status <> 200 OR lf.lf
+"""
+
+
+def _no_page(stage: str, urls: str) -> str:
+    return f"""SELECT '{stage}' AS stage, u.url AS key,
+       CASE WHEN p.url IS NULL THEN 'not fetched' WHEN p.status <> 200 THEN 'status ' || p.status
+            ELSE 'login failed' END AS message
+FROM (SELECT DISTINCT url FROM {urls}) u LEFT JOIN allpages p ON p.url = u.url
+WHERE p.url IS NULL OR p.status <> 200 OR {login_failed("p.html")}"""
+
+
+def _no_href(stage: str, pages: str, region: str, anchor: str) -> str:
+    found = f"regexp_extract_all({region}, '{anchor}')"
+    return f"""SELECT '{stage}' AS stage, url || '#' || pos AS key, 'anchor without href' AS message
+FROM (SELECT url, unnest({found}) AS m, unnest(range(1, 1 + len({found}))) AS pos FROM {pages})
+WHERE NOT contains(m, 'href')"""
+
+
+CATALOG_ERRORS_SQL = f"""WITH {_WALK},
+allpages AS ({latest("store_pages")}),
+homes AS (SELECT '{STORE}' AS url),
+ordinary AS (SELECT url FROM cats WHERE category <> 'Other'),
+ordinary_pages AS (SELECT p.* FROM catpages p WHERE p.url IN (SELECT url FROM ordinary)),
+listing_pages AS (SELECT p.* FROM catpages p WHERE p.url IN (SELECT page_url FROM l)),
+errors AS (
+  {_no_page("category", "homes")}
+  UNION ALL {_no_href("category", "home", _CATEGORY_ROW, '<li><div><a(?: href="[^"]*")?>')}
+  UNION ALL {_no_page("sub_category", "ordinary")}
+  UNION ALL {_no_href("sub_category", "ordinary_pages", "html", '<tr><td>(?:[^<]|<img[^>]*>)*</td><td><a(?: href="[^"]*")?>')}
+  UNION ALL {_no_page("listing", "s")}
+  UNION ALL {_no_page("product", "(SELECT page_url AS url FROM l)")}
+  UNION ALL {_no_href("product", "listing_pages", "html", '<div class=ProductHeader><a(?: href="[^"]*")?>')})
+SELECT DISTINCT stage, key, message FROM errors
+"""

@@ -229,3 +229,17 @@ def test_repair_error_summary(spark):
          ("competitor_pages", "https://b.test/z", None)], "source string, url string, html string")
     got = [tuple(r) for r in repair_error_summary(pages).collect()]
     assert got == [("store_pages", "a.test", "RecursionError", 1, 1)]
+
+
+def test_catalog_errors_sql_on_built_shop(spark, store, tmp_path):
+    import duckdb
+
+    from partsline.plans.page_sql import CATALOG_ERRORS_SQL
+
+    path = str(tmp_path / "store_pages.parquet")
+    store.coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW store_pages AS SELECT * FROM '{path}/*.parquet'")
+    want = sorted(con.execute(CATALOG_ERRORS_SQL).fetchall())
+    got = sorted(tuple(r) for r in CatalogWalk(store).errors().collect())
+    assert got == want and len(got) == 4
