@@ -79,3 +79,11 @@ def _normalize_one(doc):
 
     from partsline.functions.html import _normalize_series
     return _normalize_series(pd.Series([doc])).iloc[0].to_dict()
+
+
+def test_whitespace_only_text_is_empty_not_null(spark):
+    df = spark.createDataFrame([("<table><tr><td>Our Price:</td><td><span> \xa0\n</span></td></tr></table>",)], "h string")
+    row = df.select(first_text(normalize_html("h").xml, '//td[contains(text(), "Our Price:")]/parent::tr/td[2]/span/text()'),
+                    first_text(normalize_html("h").xml, '//td[contains(text(), "Our Price:")]/parent::tr/td[2]/span/text()',
+                               strip=False)).first()
+    assert row[0] == "" and row[1] == " \xa0\n"

@@ -243,3 +243,22 @@ def test_catalog_errors_sql_on_built_shop(spark, store, tmp_path):
     want = sorted(con.execute(CATALOG_ERRORS_SQL).fetchall())
     got = sorted(tuple(r) for r in CatalogWalk(store).errors().collect())
     assert got == want and len(got) == 4
+
+
+def test_direct_offers_keep_a_single_space(spark):
+    from partsline.plans.competitors import direct_offers
+
+    D = "https://direct.example.org/"
+    sites = spark.createDataFrame([("Dir", "https://q/{}", None, D, "pm")],
+                                  "site string, quote_url_template string, search_base_url string, "
+                                  "direct_base_url string, direct_price_id string")
+    pages = spark.createDataFrame([
+        page(D + "products/A", '<div id="pm"><span>$9.75</span></div>'),
+        page(D + "products/B", '<div id="pm"><span> </span></div>'),
+        page(D + "products/C", '<div id="pm"><span></span></div>'),
+        page(D + "products/D", '<div id="other"><span>$1</span></div>'),
+        page(D + "products/E", '<div id="pm"><span>$2</span></div>', status=404),
+    ], PAGES_SCHEMA)
+    numbers = spark.createDataFrame([(n,) for n in "ABCDEF"], "product_number string")
+    got = {r.product_number: r.price for r in direct_offers(numbers, pages, SiteConfig.of(sites)).collect()}
+    assert got == {"A": "$9.75", "B": " "}
