@@ -517,3 +517,27 @@ errors AS (
   UNION ALL {_no_href("product", "listing_pages", "html", '<div class=ProductHeader><a(?: href="[^"]*")?>')})
 SELECT DISTINCT stage, key, message FROM errors
 """
+
+
+def sampled_price_matrix_sql(site_names: list[str], k: int = 5, seed: int = 1) -> str:
+    """The price matrix over min(k, rows) lines per non-NULL brand, in the seeded hash order the job uses."""
+    full = price_matrix_sql(site_names)
+    picked = (f"SELECT row_id FROM price_list WHERE brand IS NOT NULL QUALIFY row_number() OVER "
+              f"(PARTITION BY brand ORDER BY md5('{seed}:' || CAST(row_id AS VARCHAR)), row_id) <= {k}")
+    return f"SELECT * FROM ({full}) m WHERE m.row_id IN ({picked})"
+
+
+def direct_prices_sql(n: int = 2000, seed: int = 0) -> str:
+    """The direct-site offers of the n product numbers first in the job's seeded hash order."""
+    return f"""WITH ds AS (SELECT direct_base_url || 'products/' AS b, direct_price_id AS i FROM competitor_sites
+            WHERE direct_base_url IS NOT NULL),
+cand AS (SELECT DISTINCT product_number FROM prior_products WHERE product_number IS NOT NULL AND product_number <> ''),
+drawn AS (SELECT product_number FROM cand ORDER BY md5('{seed}:' || product_number), product_number LIMIT {n}),
+pages AS (SELECT l.* FROM ({latest("competitor_pages")}) l, ds
+          WHERE starts_with(l.url, ds.b) AND l.status = 200 AND NOT {login_failed("l.html")}),
+priced AS (SELECT d.product_number, ds.b || d.product_number AS url,
+                  CASE WHEN regexp_matches(p.html, '<div id="' || ds.i || '"><span>[^<]') THEN
+                    {unent("regexp_extract(p.html, '<div id=\"' || ds.i || '\"><span>([^<]*)', 1)")} END AS price
+           FROM drawn d, ds JOIN pages p ON p.url = ds.b || d.product_number)
+SELECT product_number, price, url FROM priced WHERE price <> ''
+"""
