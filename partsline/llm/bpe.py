@@ -25,7 +25,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from partsline.llm.words import Words, blocks, words_of
+from partsline.llm.words import Words, blocks, gather, words_of
 
 # The pretokenizer of the vocabulary file: contractions, letter runs, single digits, other marks.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -213,12 +213,6 @@ class WordEncoder:
         return " ".join(self.tokens[i] for i in ids)
 
 
-def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` with the given starts and sizes, one after another."""
-    shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return values[np.arange(len(shift)) + shift]
-
-
 def scatter(found: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray) -> np.ndarray:
     """Put runs of values, given for some rows at a time, into the order of the rows."""
     out = np.empty(int(counts.sum()), dtype=np.int32)
