@@ -67,9 +67,10 @@ def derived_record(kind: str, source: dict[str, str], content_type: str, block:
 
 def derive(record: bytes | None) -> list[dict[str, object]]:
     """The metadata and conversion records of one response record, or one row that says what is wrong."""
-    version, headers, rest = headers_of(record or b"")
+    _, headers, rest = headers_of(record or b"")
     source = {name.lower(): value for name, value in headers}
-    if not version.startswith("WARC/") or source.get("warc-type") != "response" or "warc-record-id" not in source:
+    complete = b"\r\n\r\n" in (record or b"")
+    if not complete or source.get("warc-type") != "response" or "warc-record-id" not in source:
         return [{"error": "not a WARC response record with an id"}]
     size = source.get("content-length", "")
     block = rest[:int(size)] if size.isdecimal() else rest
