@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -43,7 +43,7 @@ ROUND_ROWS = 20
 _A = random_words(REGISTERS, 21) | np.uint64(1)
 _B = random_words(REGISTERS, 22)
 _GRID = np.linspace(0.0, 1.0, 101)
-_SKETCH = "struct<n_shingles:long,set_a:long,set_b:long,registers:binary>"
+_SKETCH = "struct<n_shingles:long,set_a:long,set_b:long,registers:binary,low:array<long>>"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -55,6 +55,28 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / math.log(BASE)), 0, LARGEST_REGISTER).astype("<u2")
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """The lowest four bits of every register, sixteen registers to a number."""
+    half = (registers & 15).astype(np.uint8)
+    return (half[::2] | half[1::2] << 4).view("<i8")
+
+
+def hopeful(left: str, right: str, percent: int) -> Column:
+    """Whether two documents can reach the similarity, by their set sizes and the registers that differ.
+
+    At the threshold more registers differ than this allows less than once in a million pairs.
+    """
+    sizes = f"100 * least({left}.n_shingles, {right}.n_shingles) >= {percent} * greatest({left}.n_shingles, {right}.n_shingles)"
+    share = (1 - percent / 100) * 15 / 16
+    most = math.ceil(REGISTERS * share + 5 * math.sqrt(REGISTERS * share * (1 - share)))
+    differing = []
+    for k in range(REGISTERS // 16):
+        bits = f"({left}.low[{k}] ^ {right}.low[{k}])"
+        pairs = f"({bits} | shiftright({bits}, 1))"
+        differing.append(f"bit_count(({pairs} | shiftright({pairs}, 2)) & {0x1111111111111111}L)")
+    return F.expr(f"{sizes} and {' + '.join(differing)} <= {most}")
+
+
 def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
     """Likeliest Jaccard similarity of pairs, from registers (a row each) and set sizes."""
     greater, smaller = (left > right).sum(axis=1)[:, None], (left < right).sum(axis=1)[:, None]
@@ -79,11 +101,12 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
         for _, block in blocks(texts, 1 << 18):
             for s in shingles_of(words_of(block, any_case=True), shingle_words):
                 a, b = (int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
-                rows.append((len(s), a, b, sketch(s).tobytes()))
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        return pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-            ["n_shingles", "set_a", "set_b", "registers"])
+                registers = sketch(s)
+                rows.append((len(s), a, b, registers.tobytes(), low_bits(registers).tolist()))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                          ["n_shingles", "set_a", "set_b", "registers", "low"])
 
     return docs.select("doc_id", sketch_texts(F.col("text")).alias("s")).select("doc_id", "s.*")
 
@@ -124,6 +147,11 @@ def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_w
             .where(confirmed("src_text", "dst_text")).select("src", "dst"))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """Each linked document with the smallest id its links lead to."""
+    return stored(connected_components(links).select(F.col("node").alias("doc_id"), "component"), "groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -140,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     members = stored(found.select("doc_id", *same_set).distinct().join(owners, same_set, "left")
                      .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "members")
     reps = stored(found.where("n_shingles > 0").join(members.where("doc_id = rep").select("doc_id"), "doc_id", "left_semi")
-                  .select("doc_id", "n_shingles", "registers").dropDuplicates(["doc_id"]), "representatives")
+                  .select("doc_id", "n_shingles", "registers", "low").dropDuplicates(["doc_id"]), "representatives")
+    brief = reps.select("doc_id", F.struct("n_shingles", "low").alias("brief"))
     keys = reps.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.substring(F.col("registers"), band * (2 * BAND_REGISTERS) + 1, F.lit(2 * BAND_REGISTERS))))
@@ -149,11 +178,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     buckets = stored(keys.join(centres, "bucket").select("bucket", "doc_id", "centre"), "buckets")
     texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                    "bucket-texts")
-    pairs = buckets.where("doc_id != centre").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    # First every document with the smallest centre it meets, then with its other centres.
+    to_centre = buckets.where("doc_id != centre").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"))
+    pairs = to_centre.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
     links = stored(similar_pairs(pairs, reps, texts, shingle_words, percent), "links")
+    groups = _groups(links)
+    left = groups.select(F.col("doc_id").alias("src"), F.col("component").alias("src_group"))
+    right = groups.select(F.col("doc_id").alias("dst"), F.col("component").alias("dst_group"))
+    pairs = (to_centre.distinct().join(left, "src", "left").join(right, "dst", "left")
+             .where("coalesce(src_group, src) != coalesce(dst_group, dst)").select("src", "dst"))
+    links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent)), "links")
     step = None
     while True:
-        groups = stored(connected_components(links).select(F.col("node").alias("doc_id"), "component"), "groups")
+        groups = _groups(links)
         if step == 1:
             break
         placed = stored(buckets.join(groups, "doc_id", "left")
@@ -167,12 +204,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         # One member in ``step`` is a centre; the last round has all of them.
         wanted = max(1, math.ceil(rows / (ROUND_ROWS * max(1, reps.count()))))
         step = wanted if step is None else min(wanted, max(1, step // 4))
-        left = placed.join(divided.select("bucket"), "bucket", "left_semi")
-        centre = left.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select(
-            "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+        members_left = stored(placed.join(divided.select("bucket"), "bucket", "left_semi").join(brief, "doc_id"), "divided")
+        centre = members_left.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select(
+            "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
+            F.col("brief").alias("other_brief"))
         apart = (F.col("component") != F.col("other_component")) & (
             (F.col("doc_id") < F.col("other")) if step == 1 else F.lit(True))
-        pairs = (left.join(centre, "bucket").where(apart)
+        pairs = (members_left.join(centre, "bucket").where(apart & hopeful("brief", "other_brief", percent))
                  .select(F.least("doc_id", "other").alias("src"), F.greatest("doc_id", "other").alias("dst")).distinct())
         links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent)), "links")
     return (members.join(groups.withColumnRenamed("doc_id", "rep"), "rep", "left")
