@@ -27,6 +27,7 @@ from __future__ import annotations
 import re
 import xml.etree.ElementTree as ET
 from html.parser import HTMLParser
+from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -64,10 +65,17 @@ IMPLIED_END = {
     "option": (frozenset({"option"}), frozenset({"select", "html"})),
     "a": (frozenset({"a"}), SCOPE_BOUNDARY),
 }
-_XML_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9._-]*\Z")
+# Spark's XPath functions refuse longer names and more attributes on one element.
+_XML_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9._-]{0,899}\Z")
+MAX_ATTRIBUTES = 9_000
 _XML_FORBIDDEN = re.compile("[^\t\n\r\x20-\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]")
 
 
+_CELLS = frozenset({"td", "th", "caption"})
+_TABLE_TAGS = frozenset({"table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"})
+_IN_ATTRIBUTE = {'"': "&quot;", "\r": "&#13;", "\n": "&#10;", "\t": "&#09;"}
+
+
 def _clean(text: str) -> str:
     return _XML_FORBIDDEN.sub("", text)
 
@@ -135,11 +143,36 @@ class _TreeBuilder(HTMLParser):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            # A stray end tag inside a cell leaves the cell, its row and its table open.
+            if self.stack[i].tag in _CELLS and tag not in _TABLE_TAGS:
+                return
 
     def handle_data(self, data):
         self._add_text(data)
 
 
+def _serialize(root: ET.Element) -> str:
+    """Write a tree as XML without recursion, so that nesting may be any depth."""
+    out: list[str] = []
+    waiting: list[ET.Element | str] = [root]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        if len(item.attrib) > MAX_ATTRIBUTES:
+            raise ValueError(f"more than {MAX_ATTRIBUTES} attributes on one element")
+        attributes = "".join(f' {name}="{escape(value, _IN_ATTRIBUTE)}"' for name, value in item.attrib.items())
+        tail = escape(item.tail or "")
+        if item.text or len(item):
+            out.append(f"<{item.tag}{attributes}>{escape(item.text or '')}")
+            waiting.append(f"</{item.tag}>{tail}")
+            waiting.extend(reversed(item))
+        else:
+            out.append(f"<{item.tag}{attributes} />{tail}")
+    return "".join(out)
+
+
 def html_to_xml(html: str) -> str:
     """Repair one HTML document into well-formed XHTML (see the module notes)."""
     builder = _TreeBuilder()
@@ -148,7 +181,7 @@ def html_to_xml(html: str) -> str:
     for anchor in builder.root.iter("a"):
         anchor.set(ANCHOR_TEXT_ATTR, "".join(anchor.itertext()))
         anchor.set(ANCHOR_HREF_FLAG_ATTR, "1" if "href" in anchor.attrib else "0")
-    return ET.tostring(builder.root, encoding="unicode")
+    return _serialize(builder.root)
 
 
 NORMALIZED_TYPE = T.StructType([
@@ -241,12 +274,17 @@ def anchors_without_href(xml: Column | str, path: str) -> Column:
 LOGIN_FAILED_PATH = '//span[text()[contains(., "Login failed")]]'
 
 
-def is_login_failure(html: Column | str, xml: Column | str) -> Column:
+def may_be_login_failure(html: Column | str) -> Column:
+    """False only when the raw page can't hold the phrase, also not with letters written as references."""
+    return F.coalesce(F.instr(col_(html), "Login failed") > 0, F.lit(False)) | F.coalesce(
+        F.instr(col_(html), "&#") > 0, F.lit(False))
+
+
+def is_login_failure(xml: Column | str) -> Column:
     """True when the page has a span whose own text contains 'Login failed'.
 
-    The raw text is checked first, so most pages never reach the XPath.
+    The text of the repaired page is checked first, so most pages never reach the XPath.
     """
-    raw = col_(html)
     return F.coalesce(
-        F.when(F.instr(raw, "Login failed") > 0, has_node(xml, LOGIN_FAILED_PATH)),
+        F.when(F.instr(col_(xml), "Login failed") > 0, has_node(xml, LOGIN_FAILED_PATH)),
         F.lit(False))

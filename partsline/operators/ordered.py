@@ -17,7 +17,7 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Seq
     for each of them.
 
     The rows are range-partitioned on (key, order), so a key with very many
-    rows spans several slices (the input is checkpointed first); pairs are taken inside each slice with a window
+    rows spans several slices (the slices are checkpointed); pairs are taken inside each slice with a window
     over (key, slice), and the first row of each slice is paired with the last
     row of the key's previous slice through a table of one row per slice.
     """
@@ -25,11 +25,10 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Seq
 
     cols = list(order) + list(values)
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The narrow input is checkpointed first: range partitioning samples it,
-    # and both branches below read it, so whatever computed it runs once.
-    narrow = materialize(df.select(key, *cols))
-    ranged = (narrow.repartitionByRange(n, key, *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    # Checkpointed after the partitioning, with the slice numbers: range partitioning cuts where a
+    # sample tells it to, so planned twice it could cut the two branches below at different places.
+    ranged = materialize(df.select(key, *cols).repartitionByRange(n, key, *order)
+                         .withColumn("_slice", F.spark_partition_id()))
     within = Window.partitionBy(key, "_slice").orderBy(*order)
     inner = ranged
     for c in cols:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partsline.functions.html import anchors, anchors_without_href, first_text, string_value
@@ -36,9 +36,8 @@ from partsline.sources.tables import PRICE_LIST_COLUMNS
 
 @dataclass(frozen=True)
 class SiteConfig:
-    """Per-site values needed as literals: site names, search site, direct site."""
+    """Values of the search site and the direct site that are needed as literals."""
 
-    sites: tuple[str, ...]
     search_site: str | None
     search_base_url: str | None
     direct_site: str | None
@@ -47,23 +46,28 @@ class SiteConfig:
 
     @staticmethod
     def of(sites: DataFrame) -> "SiteConfig":
-        columns = ["site", "search_base_url", "direct_base_url", "direct_price_id"]
-        in_table_order = sites.select(*columns).limit(MAX_SITES + 1).collect()
-        if len(in_table_order) > MAX_SITES:
-            raise ValueError("competitor site table is too large to be a site list")
-        rows = sorted(in_table_order, key=lambda r: r["site"])
-        search = [r for r in rows if r["search_base_url"]]
-        direct = [r for r in rows if r["direct_base_url"]]
+        def first_with(column: str) -> Row | None:
+            found = sites.where(F.col(column) != "").orderBy("site").limit(1).collect()
+            return found[0] if found else None
+
+        search, direct = first_with("search_base_url"), first_with("direct_base_url")
         return SiteConfig(
-            sites=tuple(r["site"] for r in in_table_order),
-            search_site=search[0]["site"] if search else None,
-            search_base_url=search[0]["search_base_url"] if search else None,
-            direct_site=direct[0]["site"] if direct else None,
-            direct_base_url=direct[0]["direct_base_url"] if direct else None,
-            direct_price_id=direct[0]["direct_price_id"] if direct else None,
+            search_site=search["site"] if search else None,
+            search_base_url=search["search_base_url"] if search else None,
+            direct_site=direct["site"] if direct else None,
+            direct_base_url=direct["direct_base_url"] if direct else None,
+            direct_price_id=direct["direct_price_id"] if direct else None,
         )
 
 
+def site_names(sites: DataFrame) -> list[str]:
+    """All site names in table order; each becomes a column of a price matrix, which bounds their number."""
+    names = [r["site"] for r in sites.select("site").limit(MAX_SITES + 1).collect()]
+    if len(names) > MAX_SITES:
+        raise ValueError("too many competitor sites for a matrix with a column each")
+    return names
+
+
 def _latest_of(pages: DataFrame, urls: DataFrame) -> DataFrame:
     """Latest fetch, repaired and checked, of each URL in ``urls.url`` that was fetched."""
     return latest_counting_pages(pages.join(urls.select("url").distinct(), "url", "left_semi"))
@@ -122,7 +126,7 @@ def price_matrix(rows: DataFrame, pages: DataFrame, sites: DataFrame, site_names
 def competitor_price_matrix_full(spark: SparkSession, folder: str) -> DataFrame:
     """Every price-list line priced at every competitor site from its quote pages."""
     sites = tables.competitor_sites(spark, folder)
-    names = list(SiteConfig.of(sites).sites)
+    names = site_names(sites)
     rows = tables.price_list(spark, folder).select(*PRICE_LIST_COLUMNS)
     return price_matrix(rows, tables.competitor_pages(spark, folder), sites, names)
 
@@ -135,7 +139,7 @@ def run_competitor_price_matrix_full(spark: SparkSession, folder: str, output: s
 def competitor_price_matrix(spark: SparkSession, folder: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Up to ``k`` seeded sample lines per brand, priced at every competitor site."""
     sites = tables.competitor_sites(spark, folder)
-    names = list(SiteConfig.of(sites).sites)
+    names = site_names(sites)
     rows = stratified_sample(tables.price_list(spark, folder).select(*PRICE_LIST_COLUMNS),
                              "brand", k, "row_id", seed)
     return price_matrix(rows, tables.competitor_pages(spark, folder), sites, names)
@@ -244,8 +248,8 @@ class SearchMatch:
         """``skus`` limits the work to those SKUs (default: every SKU of ``price_list``).
 
         With ``materialize_hits`` the hits are checkpointed and only the offer
-        pages they point at are read; otherwise every offer page is read by
-        URL prefix, which keeps the search pages from being repaired twice.
+        pages they point at are read; otherwise every page of the site but
+        the searches is read, which keeps the search pages from being repaired twice.
         """
         base = cfg.search_base_url
         skus = distinct_skus(price_list) if skus is None else skus.select("sku")
@@ -257,7 +261,8 @@ class SearchMatch:
                      .select("sku", F.explode(hit_anchors).alias("a"))
                      .select("sku", build_url(base, "a.href").alias("url"))
                      .distinct())
-        offer_pages = pages_with_prefix(pages, base + profile.offer_path)
+        # A hit may lead to any page of the site but another search.
+        offer_pages = pages_with_prefix(pages, base).where(~F.col("url").startswith(base + profile.search_path))
         if materialize_hits:
             from partsline.session import materialize
 

@@ -225,7 +225,7 @@ def price_change_log(spark: SparkSession, folder: str, profile: StoreProfile = S
     fetches = (pages_with_prefix(tables.store_pages(spark, folder), profile.product_prefix)
                .where(F.col("status") == 200).distinct())
     parsed = with_xml(fetches)
-    priced = (parsed.where(~is_login_failure("html", "xml"))
+    priced = (parsed.where(~is_login_failure("xml"))
               .select("url", "fetched_at", first_text("xml", profile.our_price).alias("our_price"),
                       F.xxhash64("html", "final_url").alias("_tie")))
     pairs = consecutive_pairs(priced, "url", ["fetched_at", "_tie"], ["our_price"])

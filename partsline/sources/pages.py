@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partsline.functions.html import is_login_failure, normalize_html
+from partsline.functions.html import is_login_failure, may_be_login_failure, normalize_html
 from partsline.sources.tables import PAGE_COLUMNS
 
 
@@ -48,8 +48,8 @@ def with_xml(pages: DataFrame, only_when: Column | None = None) -> DataFrame:
 
 
 def flag_login_failure(pages: DataFrame) -> DataFrame:
-    """Add boolean ``login_failed`` (needs ``html`` and ``xml``)."""
-    return pages.withColumn("login_failed", is_login_failure("html", "xml"))
+    """Add boolean ``login_failed`` (needs ``xml``)."""
+    return pages.withColumn("login_failed", is_login_failure("xml"))
 
 
 # Columns of a page table that is already one repaired latest fetch per URL.
@@ -73,10 +73,10 @@ def latest_counting_pages(pages: DataFrame) -> DataFrame:
 def latest_fetch_outcome(pages: DataFrame) -> DataFrame:
     """Latest fetch of each URL with ``login_failed`` and ``counts``, for jobs that need no content.
 
-    Only pages whose raw text mentions the login failure are repaired.
+    Only pages whose raw text may hold the login failure are repaired.
     """
     latest = latest_fetch(pages)
-    maybe = (F.col("status") == 200) & (F.instr(F.col("html"), "Login failed") > 0)
+    maybe = (F.col("status") == 200) & may_be_login_failure("html")
     repaired = flag_login_failure(with_xml(latest, maybe))
     return (repaired.drop("xml", "parse_error")
             .withColumn("counts", (F.col("status") == 200) & ~F.col("login_failed")))

@@ -63,7 +63,7 @@ def product_scrape_stream_plan(fetches: DataFrame, profile: StoreProfile = STORE
     pages = fetches.where(F.col("url").startswith(profile.product_prefix))
     repaired = with_xml(pages, F.col("status") == 200)
     flagged = repaired.withColumn(
-        "qualifies", (F.col("status") == 200) & ~is_login_failure("html", "xml"))
+        "qualifies", (F.col("status") == 200) & ~is_login_failure("xml"))
     extracted = product_fields(flagged, profile).select(*PRODUCT_STREAM_COLUMNS, "qualifies", "status")
     return extracted.dropDuplicates(["request_url", "qualifies"])
 
@@ -157,8 +157,7 @@ def run_search_match_stream(spark: SparkSession, fetches: DataFrame, price_list:
 
     base = cfg.search_base_url
     search_prefix = base + COMPETITORS.search_path
-    offer_prefix = base + COMPETITORS.offer_path
-    relevant = fetches.where(F.col("url").startswith(search_prefix) | F.col("url").startswith(offer_prefix))
+    relevant = fetches.where(F.col("url").startswith(base))
     snapshot, hits_path, rows_path = f"{out}/page_snapshot", f"{out}/hits", f"{out}/offer_rows"
     hits_schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("url", T.StringType()),
                                 T.StructField("sku_bucket", T.IntegerType())])

@@ -49,7 +49,7 @@ def test_login_failure(spark):
     pages = ["<span class=err>Login failed. Try again.</span>", "<p>Login failed</p>",
              "<span>ok</span>", None]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
-    got = [r[0] for r in df.select(is_login_failure("html", normalize_html("html").xml)).collect()]
+    got = [r[0] for r in df.select(is_login_failure(normalize_html("html").xml)).collect()]
     assert got == [True, False, False, False]
 
 

@@ -223,12 +223,12 @@ def test_shared_subcategory_url_keeps_first_context(spark):
 def test_repair_error_summary(spark):
     from partsline.plans.reports import repair_error_summary
 
-    # made-up pages: one nested far too deep to repair, two ordinary ones
+    # made-up pages: one with more attributes than can be repaired, two ordinary ones
     pages = spark.createDataFrame(
-        [("store_pages", "https://a.test/x", "<b>" * 5000), ("store_pages", "https://a.test/y", "<p>ok"),
+        [("store_pages", "https://a.test/x", "<p " + " ".join(f"a{i}=1" for i in range(10_000)) + ">"), ("store_pages", "https://a.test/y", "<p>ok"),
          ("competitor_pages", "https://b.test/z", None)], "source string, url string, html string")
     got = [tuple(r) for r in repair_error_summary(pages).collect()]
-    assert got == [("store_pages", "a.test", "RecursionError", 1, 1)]
+    assert got == [("store_pages", "a.test", "ValueError", 1, 1)]
 
 
 def test_catalog_errors_sql_on_built_shop(spark, store, tmp_path):

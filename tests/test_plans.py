@@ -54,7 +54,9 @@ def test_price_changes_window_by_url_slice(spark, sf001):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_slice" in line or "url" not in line.split("windowspecdefinition(")[-1].split(",")[0]
                            for line in windows)
-    assert "RangePartitioning" in plan or "repartitionByRange" in plan or "rangepartitioning" in plan.lower()
+    # Both branches read the slices that one range partitioning has checkpointed.
+    scans = [line for line in plan.splitlines() if "Scan ExistingRDD" in line]
+    assert scans and all("_slice" in line for line in scans)
 
 
 def test_hot_description_join_is_split(spark):
