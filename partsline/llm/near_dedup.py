@@ -37,13 +37,15 @@ RATE = 20.0
 LARGEST_REGISTER = (1 << 16) - 1
 # Pairs are dismissed when their estimated similarity is this far below the threshold: seven standard errors.
 MARGIN = 0.25
-# Rows a round may make per document before it takes only some members of each bucket as centres.
-ROUND_ROWS = 20
+# Comparisons of marks a round may make per document before it takes only some members of each bucket as centres.
+ROUND_ROWS = 1000
+# Every run of words sets one of these bits of its document.
+MARK_BITS = 1024
 
 _A = random_words(REGISTERS, 21) | np.uint64(1)
 _B = random_words(REGISTERS, 22)
 _GRID = np.linspace(0.0, 1.0, 101)
-_SKETCH = "struct<n_shingles:long,set_a:long,set_b:long,registers:binary,low:array<long>>"
+_SKETCH = "struct<n_shingles:long,set_a:long,set_b:long,registers:binary,marks:array<long>>"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -55,26 +57,21 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / math.log(BASE)), 0, LARGEST_REGISTER).astype("<u2")
 
 
-def low_bits(registers: np.ndarray) -> np.ndarray:
-    """The lowest four bits of every register, sixteen registers to a number."""
-    half = (registers & 15).astype(np.uint8)
-    return (half[::2] | half[1::2] << 4).view("<i8")
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """A bit for every value of the set's hashes modulo ``MARK_BITS``, 64 to a number."""
+    bits = np.zeros(MARK_BITS, dtype=bool)
+    bits[shingles % np.uint64(MARK_BITS)] = True
+    return np.packbits(bits).view("<i8")
 
 
 def hopeful(left: str, right: str, percent: int) -> Column:
-    """Whether two documents can reach the similarity, by their set sizes and the registers that differ.
+    """Whether two documents can reach the similarity, by their set sizes and marks; never wrong about a similar pair.
 
-    At the threshold more registers differ than this allows less than once in a million pairs.
+    A mark that only one of them has stands for one run of words, or more, that the other lacks.
     """
-    sizes = f"100 * least({left}.n_shingles, {right}.n_shingles) >= {percent} * greatest({left}.n_shingles, {right}.n_shingles)"
-    share = (1 - percent / 100) * 15 / 16
-    most = math.ceil(REGISTERS * share + 5 * math.sqrt(REGISTERS * share * (1 - share)))
-    differing = []
-    for k in range(REGISTERS // 16):
-        bits = f"({left}.low[{k}] ^ {right}.low[{k}])"
-        pairs = f"({bits} | shiftright({bits}, 1))"
-        differing.append(f"bit_count(({pairs} | shiftright({pairs}, 2)) & {0x1111111111111111}L)")
-    return F.expr(f"{sizes} and {' + '.join(differing)} <= {most}")
+    sizes = f"({left}.n_shingles + {right}.n_shingles)"
+    differing = " + ".join(f"bit_count({left}.marks[{k}] ^ {right}.marks[{k}])" for k in range(MARK_BITS // 64))
+    return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * {sizes}")
 
 
 def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
@@ -102,11 +99,11 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             for s in shingles_of(words_of(block, any_case=True), shingle_words):
                 a, b = (int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
                 registers = sketch(s)
-                rows.append((len(s), a, b, registers.tobytes(), low_bits(registers).tolist()))
+                rows.append((len(s), a, b, registers.tobytes(), marks(s).tolist()))
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          ["n_shingles", "set_a", "set_b", "registers", "low"])
+                                          ["n_shingles", "set_a", "set_b", "registers", "marks"])
 
     return docs.select("doc_id", sketch_texts(F.col("text")).alias("s")).select("doc_id", "s.*")
 
@@ -168,8 +165,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     members = stored(found.select("doc_id", *same_set).distinct().join(owners, same_set, "left")
                      .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "members")
     reps = stored(found.where("n_shingles > 0").join(members.where("doc_id = rep").select("doc_id"), "doc_id", "left_semi")
-                  .select("doc_id", "n_shingles", "registers", "low").dropDuplicates(["doc_id"]), "representatives")
-    brief = reps.select("doc_id", F.struct("n_shingles", "low").alias("brief"))
+                  .select("doc_id", "n_shingles", "registers", "marks").dropDuplicates(["doc_id"]), "representatives")
+    brief = reps.select("doc_id", F.struct("n_shingles", "marks").alias("brief"))
     keys = reps.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.substring(F.col("registers"), band * (2 * BAND_REGISTERS) + 1, F.lit(2 * BAND_REGISTERS))))

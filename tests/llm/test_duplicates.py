@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from partsline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprints
-from partsline.llm.near_dedup import near_duplicates
+from partsline.llm.near_dedup import hopeful, marks, near_duplicates
 from partsline.llm.repeats import cut_repeats, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,3 +101,18 @@ def test_repeats_equal_brute_force(make_docs):
     cut = rows_of(cut_repeats(docs), "text", "rep")
     assert cut == {i: (texts[i] if not gone else kept, "x") for i, (n, gone, kept) in expected.items()
                    if not gone or gone < n}
+
+
+def test_marks_never_rule_out_similar_sets(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (1, 5, 40, 300, 5000):
+        common = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for extra in (0, size // 8, size // 4):
+            ours, theirs = (np.concatenate([common, rng.integers(0, 2**64, k, dtype=np.uint64)]) for k in (0, extra))
+            rows.append(tuple((len(s), marks(s).tolist()) for s in (ours, theirs)))
+    side = "struct<n_shingles:long,marks:array<long>>"
+    pairs = spark.createDataFrame(rows, f"a {side}, b {side}")
+    assert pairs.where(hopeful("a", "b", 80)).count() == len(rows)
+    apart = [tuple((200, marks(rng.integers(0, 2**64, 200, dtype=np.uint64)).tolist()) for _ in "ab")]
+    assert spark.createDataFrame(apart, f"a {side}, b {side}").where(hopeful("a", "b", 80)).count() == 0
