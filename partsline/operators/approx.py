@@ -1,79 +1,16 @@
-"""Approximate aggregates with bounded error.
-
-* ``distinct_estimate``: HyperLogLog++ per group (Spark's
-  ``approx_count_distinct``), exact for small groups.
-* ``heavy_hitters``: frequent values with the Misra-Gries summary.  Every task
-  reduces its rows to at most ``m`` counters, the summaries are merged by a
-  grouped sum, and the merged summary is reduced again.  Each returned
-  count is a lower bound at most N/(m+1) below the true count, for N rows in
-  all.  Only ``m`` rows per task cross the shuffle, whatever the skew.
-"""
+"""Estimates from Spark's own bounded summaries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(df: DataFrame, group: str, value: str, rsd: float = 0.01,
-                      exact_below: int = 1000) -> DataFrame:
-    """(group, n_rows, approx_distinct) per non-NULL group; NULL values are not counted.
+def heavy_hitters(df: DataFrame, value: str, k: int, tracked: int = 20_000) -> DataFrame:
+    """Up to ``k`` most frequent non-NULL values of ``value`` with estimated counts.
 
-    Groups whose estimate is under ``exact_below`` are recounted exactly from
-    their distinct (group, value) pairs, which are few for such groups; large
-    groups keep the sketch's estimate (relative standard error ``rsd``).
+    Every task keeps a summary of at most ``tracked`` values, and the summaries are merged.  A count is off
+    by no more than about ``4 / tracked`` of all rows.
     """
-    rows = df.where(F.col(group).isNotNull())
-    est = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"),
-                                  F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (rows.where(F.col(value).isNotNull()).join(small, group, "left_semi")
-             .select(group, value).distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(group, "n_rows",
-                    F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("long").alias("approx_distinct")))
-
-
-def _reduce(counts: pd.Series, m: int) -> pd.Series:
-    """Keep the m largest counters, each lowered by the (m+1)-th largest count."""
-    if len(counts) <= m:
-        return counts
-    top = counts.nlargest(m + 1)
-    floor = top.iloc[m]
-    kept = top.iloc[:m] - floor
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, value: str, k: int, m: int = 4000) -> DataFrame:
-    """Up to ``k`` most frequent non-NULL values of ``value`` with lower-bound counts.
-
-    Each task summarises its partition with pandas, keeping at most ``m``
-    counters; the merge and the final top-k run as Spark aggregations.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for pdf in batches:
-            counts = pdf[value].value_counts()
-            total = counts if total is None else total.add(counts, fill_value=0)
-            total = _reduce(total, 4 * m) if len(total) > 8 * m else total
-        if total is not None:
-            total = _reduce(total, m)
-            yield pd.DataFrame({value: total.index.astype(object), "c": total.values.astype("int64")})
-
-    schema = f"`{value}` string, c long"
-    local = df.select(value).where(F.col(value).isNotNull()).mapInPandas(summarise, schema)
-    merged = local.groupBy(value).agg(F.sum("c").alias("c"))
-    # Reduce the merged summary: keep the m largest, lowered by the (m+1)-th.
-    # Only m+1 rows reach the unpartitioned window.
-    order = [F.col("c").desc(), F.col(value)]
-    ranked = merged.orderBy(*order).limit(m + 1).withColumn("_r", F.row_number().over(Window.orderBy(*order)))
-    floor = F.coalesce(F.max(F.when(F.col("_r") == m + 1, F.col("c"))).over(Window.partitionBy(F.lit(1))),
-                       F.lit(0))
-    reduced = ranked.withColumn("approx_rows", (F.col("c") - floor).cast("long"))
-    return (reduced.where((F.col("_r") <= k) & (F.col("approx_rows") > 0))
-            .select(value, "approx_rows"))
+    top = df.where(F.col(value).isNotNull()).agg(F.call_function("approx_top_k", F.col(value), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(value), F.col("count").alias("approx_rows"))

@@ -31,3 +31,12 @@ def insights_report(df: DataFrame, keys: Sequence[str] = ("category", "sub_categ
         not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
     return (grouped.where(is_total | not_null)
             .select(*keys, F.col("n").cast("long"), is_total.alias("is_total")))
+
+
+def distinct_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, n_rows, n_distinct) per non-NULL group; NULL values are rows but not counted as distinct.
+
+    Repeats are combined before the shuffle, and a group with very many values is spread over all tasks.
+    """
+    pairs = df.where(F.col(group).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(group).agg(F.sum("n").alias("n_rows"), F.count(value).alias("n_distinct"))

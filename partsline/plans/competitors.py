@@ -152,7 +152,7 @@ def run_competitor_price_matrix(spark: SparkSession, folder: str, output: str, k
 
 
 def competitor_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per site: distinct SKUs, those with a fetched quote page, those showing a price."""
+    """Per site: distinct SKUs, those with a fetched quote page, those showing a price; zeros without a price list."""
     sites = tables.competitor_sites(spark, folder)
     pages = tables.competitor_pages(spark, folder)
     urls = quote_urls(distinct_skus(tables.price_list(spark, folder)), sites).select(
@@ -162,10 +162,10 @@ def competitor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     priced = (quote_prices(wanted, sites).where(F.col("price").isNotNull())
               .select("site", "url", F.lit(True).alias("priced")))
     joined = urls.join(fetched, "url", "left").join(priced, ["site", "url"], "left")
-    return (joined.groupBy("site")
-            .agg(F.count_distinct("sku").alias("n_skus"),
-                 F.count_distinct(F.when(F.col("fetched"), F.col("sku"))).alias("n_fetched"),
-                 F.count_distinct(F.when(F.col("priced"), F.col("sku"))).alias("n_priced")))
+    per_sku = joined.groupBy("site", "sku").agg(F.max("fetched").alias("fetched"), F.max("priced").alias("priced"))
+    counts = per_sku.groupBy("site").agg(F.count("sku").alias("n_skus"), F.count("fetched").alias("n_fetched"),
+                                         F.count("priced").alias("n_priced"))
+    return sites.select("site").where("site IS NOT NULL").distinct().join(counts, "site", "left").fillna(0, ["n_skus", "n_fetched", "n_priced"])
 
 
 def approx_quote_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

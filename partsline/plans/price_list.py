@@ -209,11 +209,11 @@ FROM s GROUP BY 1 HAVING count(*) > 1
 
 # -------------------------------------------------------------- estimates --
 def approx_distinct_skus_per_brand(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct SKUs per brand (exact for brands with few SKUs), with exact row counts."""
-    from partsline.operators.approx import distinct_estimate
+    """Distinct SKUs per brand, counted exactly, with row counts."""
+    from partsline.operators.counts import distinct_counts
 
-    est = distinct_estimate(tables.price_list(spark, folder).select("brand", "sku"), "brand", "sku")
-    return est.select("brand", "n_rows", F.col("approx_distinct").alias("approx_distinct_skus"))
+    counts = distinct_counts(tables.price_list(spark, folder), "brand", "sku")
+    return counts.withColumnRenamed("n_distinct", "approx_distinct_skus")
 
 
 def approx_top_descriptions(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -90,6 +90,7 @@ class ProductScrape:
         self.todo = scrape_todo(crawled, prior)
         wanted = store_pages.join(self.todo.select("url"), "url", "left_semi")
         self.pages = latest_counting_pages(wanted)
+        self.outcomes = latest_fetch_outcome(wanted)
         self.prior = prior
         self.profile = profile
 
@@ -101,7 +102,7 @@ class ProductScrape:
                 .select(*PRODUCT_COLUMNS))
 
     def errors(self) -> DataFrame:
-        joined = self.todo.select("url").join(self.pages.select("url", "status", "login_failed"),
+        joined = self.todo.select("url").join(self.outcomes.select("url", "status", "login_failed"),
                                               "url", "left")
         message = (F.when(F.col("status").isNull(), F.lit("no fetched page"))
                    .when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
@@ -114,6 +115,11 @@ class ProductScrape:
         """The products table after this run: earlier rows plus the appended ones."""
         return self.prior.select(*PRODUCT_COLUMNS).unionByName(self.products())
 
+    def all_categories(self) -> DataFrame:
+        """Category and sub-category of every row of ``all_products``, found without reading page content."""
+        new = self.todo.join(self.outcomes.where("counts").select("url"), "url", "left_semi")
+        return self.prior.select("category", "sub_category").unionByName(new.select("category", "sub_category"))
+
 
 def _scrape(spark: SparkSession, folder: str) -> ProductScrape:
     return ProductScrape(tables.crawled_urls(spark, folder), tables.store_pages(spark, folder),
@@ -132,7 +138,7 @@ def product_scrape_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def insights_over_products(spark: SparkSession, folder: str) -> DataFrame:
     """Total and per-category row counts of the products table after a scrape run."""
-    return insights_report(_scrape(spark, folder).all_products())
+    return insights_report(_scrape(spark, folder).all_categories())
 
 
 def run_product_scrape(spark: SparkSession, folder: str, products_path: str, output: str) -> None:
@@ -216,18 +222,18 @@ def redirected_product_pages(spark: SparkSession, folder: str) -> DataFrame:
 def price_change_log(spark: SparkSession, folder: str, profile: StoreProfile = STORE) -> DataFrame:
     """Consecutive fetches of a product page whose displayed 'Our Price' differs.
 
-    Identical fetch rows count once.  Extraction runs per fetch; the ordering
+    Identical fetches count once, told by a hash of the page.  Extraction runs per fetch; the ordering
     by fetch time is done by ``consecutive_pairs``, which splits a URL with
     very many fetches over several tasks.
     """
     from partsline.operators.ordered import consecutive_pairs
 
     fetches = (pages_with_prefix(tables.store_pages(spark, folder), profile.product_prefix)
-               .where(F.col("status") == 200).distinct())
+               .where(F.col("status") == 200))
     parsed = with_xml(fetches)
     priced = (parsed.where(~is_login_failure("xml"))
               .select("url", "fetched_at", first_text("xml", profile.our_price).alias("our_price"),
-                      F.xxhash64("html", "final_url").alias("_tie")))
+                      F.xxhash64("html", "final_url").alias("_tie")).distinct())
     pairs = consecutive_pairs(priced, "url", ["fetched_at", "_tie"], ["our_price"])
     return (pairs.where(~F.col("our_price").eqNullSafe(F.col("previous_our_price")))
             .select("url", "previous_fetched_at", "fetched_at", "previous_our_price", "our_price"))

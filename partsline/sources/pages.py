@@ -75,6 +75,8 @@ def latest_fetch_outcome(pages: DataFrame) -> DataFrame:
 
     Only pages whose raw text may hold the login failure are repaired.
     """
+    if REPAIRED_COLUMNS <= set(pages.columns):
+        return pages
     latest = latest_fetch(pages)
     maybe = (F.col("status") == 200) & may_be_login_failure("html")
     repaired = flag_login_failure(with_xml(latest, maybe))

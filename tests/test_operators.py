@@ -4,8 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from partsline.operators.approx import distinct_estimate, heavy_hitters
-from partsline.operators.counts import insights_report
+from partsline.operators.approx import heavy_hitters
+from partsline.operators.counts import distinct_counts, insights_report
 from partsline.operators.dedup import duplicate_flag, first_by_order
 from partsline.operators.graph import connected_components, follow_chains, reachable
 from partsline.operators.reshape import pivot_values
@@ -143,16 +143,14 @@ def test_heavy_hitters_bound(spark):
     df = spark.createDataFrame([(v,) for v in values], "d string").repartition(6)
     exact = collections.Counter(values)
     n = len(values)
-    got = {r.d: r.approx_rows for r in heavy_hitters(df, "d", 10, m=100).collect()}
-    assert "hot" in got
+    got = {r.d: r.approx_rows for r in heavy_hitters(df, "d", 10, 1000).collect()}
+    assert "hot" in got and len(got) == 10
     for d, c in got.items():
-        assert exact[d] - n / 101 <= c <= exact[d]
+        assert abs(exact[d] - c) <= n * 4 / 1000
 
 
-def test_distinct_estimate_exact_for_small_groups(spark):
-    rows = [("small", f"s{i % 40}") for i in range(400)] + [("big", f"b{i}") for i in range(5000)] + [(None, "x")]
-    df = spark.createDataFrame(rows, "g string, v string")
-    got = {r.g: (r.n_rows, r.approx_distinct) for r in distinct_estimate(df, "g", "v", exact_below=1000).collect()}
-    assert got["small"] == (400, 40)
-    assert abs(got["big"][1] - 5000) <= 250
-    assert None not in got
+def test_distinct_counts(spark):
+    rows = [("small", f"s{i % 40}") for i in range(400)] + [("big", f"b{i}") for i in range(5000)]
+    df = spark.createDataFrame([*rows, (None, "x"), ("small", None), ("blank", None)], "g string, v string")
+    got = {r.g: (r.n_rows, r.n_distinct) for r in distinct_counts(df, "g", "v").collect()}
+    assert got == {"small": (401, 40), "big": (5000, 5000), "blank": (1, 0)}
