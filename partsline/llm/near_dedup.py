@@ -9,6 +9,7 @@ chance meetings; all other pairs are compared on their full sets.
 Equal sets share one representative.  In a bucket, documents are first compared with its smallest id only.
 Pairs that this leaves open, those whose documents are still in different groups, are compared afterwards,
 so large groups cost no pair for every two members and no link between groups is missed.
+Bit marks of the full sets dismiss most of these pairs inside the join, and never a similar one.
 """
 
 from __future__ import annotations
