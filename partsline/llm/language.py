@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import BooleanType
 
 from partsline.llm.words import blocks, words_of
 from partsline.sources.tables import read_table
@@ -146,10 +147,19 @@ def held_out(doc_id: Column) -> Column:
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` written in some language, learned from the rows that name theirs.
 
-    Rows whose text is null or has no letter go.
+    Only rows whose text is null or has no letter go, also when no row names its language.
     """
-    rejected = identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(BooleanType())
+    def known(texts: pa.Array) -> pa.Array:
+        return pa.array([name != UNKNOWN for _, block in blocks(texts)
+                         for name in predict_block(block, shared.value)[0]], pa.bool_())
+
+    return docs.where(known(F.col("text")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

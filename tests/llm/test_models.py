@@ -27,6 +27,14 @@ def test_languages_of_odd_texts(make_docs):
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("langs", [None, ["en", "fr", "en", None, None]])
+def test_only_texts_without_letters_have_no_language(make_docs, langs):
+    docs = make_docs(["the cat", "le chien", None, "12 !?", "слово"], langs)
+    assert {r["doc_id"] for r in drop_unknown_language(docs).collect()} == {0, 1, 4}
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r["text"] for r in drop_unknown_language(nameless).collect()) == ["le chien", "the cat", "слово"]
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
