@@ -103,9 +103,28 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tu
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` for every text that no other text has; repeated rows keep theirs in common.
+
+    Rows without an id, and all but one of the texts that share an id, get a negative one made from the
+    hash of id and text.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    shared = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("_owner"), F.max(text).alias("_last"))
+                    .where("_owner != _last").select("doc_id", "_owner"), "shared-ids")
+    made = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit(""))).bitwiseOR(F.lit(-1 << 63))
+    own = F.when(F.col("doc_id").isNull() | (F.col("_owner") != text), made).otherwise(F.col("doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn("doc_id", own).select(*docs.columns)
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no later document repeats."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of ``docs`` for each text, that of the largest ``doc_id``; afterwards ids are unique and never null.
+
+    Texts without an id of their own get one by ``with_own_ids``.
+    """
+    docs = with_own_ids(docs)
+    kept = exact_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

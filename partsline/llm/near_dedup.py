@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near duplicates."""
+    """The rows of ``docs`` that stand for their group of near duplicates; every row needs a ``doc_id``."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 

@@ -216,8 +216,12 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, range_bytes:
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without the passages that start earlier; texts without any stay as they are, emptied ones go."""
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept_text")
+    """``docs`` without the passages that start earlier; texts without any stay as they are, emptied ones go.
+
+    Every row needs a ``doc_id``.  Repeated rows of a document are cut alike, and stay as many as they were.
+    """
+    cut = (remove_repeats(docs).where("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept_text")
+           .dropDuplicates(["doc_id"]))
     found = docs.join(cut.select(F.col("doc_id"), F.struct("n_words", "n_removed", "kept_text").alias("_cut")), "doc_id", "left")
     return (found.where("_cut is null or _cut.n_removed < _cut.n_words")
             .withColumn("text", F.coalesce("_cut.kept_text", "text")).select(*docs.columns))

@@ -66,6 +66,24 @@ def test_repeated_rows_and_empty_tables(make_docs):
         assert operator(empty).collect() == []
 
 
+def test_exact_stage_keeps_one_row_of_every_text(spark):
+    rows = [(1, "one"), (1, "one"), (2, "two"), (3, "two"), (3, "two"), (None, "one"), (None, "nameless"),
+            (None, "nameless"), (None, "other"), (7, "old form"), (7, "new form"), (7, "new form")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r["text"] for r in kept) == ["nameless", "new form", "old form", "one", "other", "two"]
+    ids = {r["text"]: r["doc_id"] for r in kept}
+    assert len({*ids.values()} - {None}) == 6
+    assert (ids["one"], ids["two"]) == (1, 3)
+    assert 7 in (ids["old form"], ids["new form"])
+
+
+def test_repeated_rows_are_cut_alike_and_not_multiplied(make_docs):
+    passage = " ".join(f"w{i}" for i in range(25))
+    docs = make_docs({1: passage, 2: f"{passage} end"})
+    cut = cut_repeats(docs.unionByName(docs).unionByName(docs)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in cut) == [(1, passage)] * 3 + [(2, "end")] * 3
+
+
 def test_near_duplicates_equal_brute_force(make_docs):
     texts = made_up_texts(2)
     sets = []
