@@ -3,6 +3,7 @@
 A text is the set of its five-word sequences (a shorter text is one sequence).  Each of many universal
 hash functions keeps its smallest value over the set; the share of functions on which two fingerprints
 agree estimates the Jaccard similarity of the sets.  Case matters, and equal texts have equal fingerprints.
+Texts that agree on all functions of a band are candidates, and their full sets decide.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
+from partsline.llm.near_dedup import REGISTERS, Method, near_duplicates
 from partsline.llm.words import blocks, random_words, shingles_of, words_of
 
 SHINGLE_WORDS = 5
-PERMUTATIONS = 128
-BAND_ROWS = 4
-SIMILARITY = 0.8
+PERMUTATIONS = REGISTERS
+SIMILARITY_PERCENT = 80
 
 # h(x) = (a * x + b) mod 2**64, of which the upper half is used: universal for odd a.
 _A = random_words(PERMUTATIONS, 11) | np.uint64(1)
@@ -61,6 +62,16 @@ def likeness(left: Column, right: Column) -> Column:
     return _likeness(left, right)
 
 
+def agreement(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of pairs of signatures, a row each; the sizes of the sets don't matter."""
+    return (left == right).mean(axis=1)
+
+
+def near_duplicates_by_fingerprint(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` of ``docs`` by case-sensitive five-word sequences, met in the bands of their fingerprints."""
+    return near_duplicates(docs, SHINGLE_WORDS, SIMILARITY_PERCENT, Method(signature, agreement, any_case=False))
+
+
 def compare_fingerprints(texts: DataFrame) -> DataFrame:
     """Fingerprint each ``text`` and its ``edited`` form, and hold it against that and against ``other``.
 

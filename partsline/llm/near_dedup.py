@@ -15,6 +15,8 @@ Bit marks of the full sets dismiss most of these pairs inside the join, and neve
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -90,16 +92,28 @@ def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
     return _GRID[np.where(possible, likelihood, -np.inf).argmax(axis=1)]
 
 
-def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
+@dataclass(frozen=True)
+class Method:
+    """How a set of runs of words is sketched, and how the similarity of two sets is estimated from that."""
+
+    sketch: Callable[[np.ndarray], np.ndarray]     # ``REGISTERS`` 16-bit values, equal ones likelier for similar sets
+    estimate: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    any_case: bool                                 # whether A to Z count as lower case
+
+
+SET_SKETCH = Method(sketch, estimate_similarity, any_case=True)
+
+
+def sketches(docs: DataFrame, shingle_words: int, method: Method) -> DataFrame:
     """``doc_id``, size and two hashes of the document's set, and its registers."""
 
     @F.arrow_udf(_SKETCH)
     def sketch_texts(texts: pa.Array) -> pa.Array:
         rows = []
         for _, block in blocks(texts, 1 << 18):
-            for s in shingles_of(words_of(block, any_case=True), shingle_words):
+            for s in shingles_of(words_of(block, method.any_case), shingle_words):
                 a, b = (int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
-                registers = sketch(s)
+                registers = method.sketch(s)
                 rows.append((len(s), a, b, registers.tobytes(), marks(s).tolist()))
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
@@ -109,24 +123,24 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", sketch_texts(F.col("text")).alias("s")).select("doc_id", "s.*")
 
 
-@F.arrow_udf(BooleanType())
-def _may_be_similar(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array, least: pa.Array) -> pa.Array:
-    def registers(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
-    sizes = [n.to_numpy(zero_copy_only=False).astype(float) for n in (n_left, n_right)]
-    return pa.array(estimate_similarity(registers(left), registers(right), *sizes) >= least.to_numpy())
-
-
-def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
+                  method: Method) -> DataFrame:
     """The pairs ``src``, ``dst`` whose full sets have at least ``percent`` hundredths of their union in common."""
 
+    @F.arrow_udf(BooleanType())
+    def may_be_similar(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
+        def registers(column: pa.Array) -> np.ndarray:
+            return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+        sizes = [n.to_numpy(zero_copy_only=False).astype(float) for n in (n_left, n_right)]
+        return pa.array(method.estimate(registers(left), registers(right), *sizes) >= percent / 100 - MARGIN)
+
     @F.arrow_udf(BooleanType())
     def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for row, block in blocks(left, 1 << 18):
             others = right.slice(row, len(block))
-            ours = shingles_of(words_of(block, any_case=True), shingle_words)
-            theirs = shingles_of(words_of(others, any_case=True), shingle_words)
+            ours = shingles_of(words_of(block, method.any_case), shingle_words)
+            theirs = shingles_of(words_of(others, method.any_case), shingle_words)
             for a, b in zip(ours, theirs, strict=True):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(100 * common >= percent * (len(a) + len(b) - common))
@@ -139,8 +153,8 @@ def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_w
     sizes = (100 * F.least("src_n_shingles", "dst_n_shingles") >= percent * F.greatest("src_n_shingles", "dst_n_shingles"))
     likely = (pairs.join(side(reps, "src", "n_shingles", "registers"), "src")
               .join(side(reps, "dst", "n_shingles", "registers"), "dst").where(sizes)
-              .where(_may_be_similar("src_registers", "dst_registers", "src_n_shingles", "dst_n_shingles",
-                                     F.lit(percent / 100 - MARGIN))).select("src", "dst"))
+              .where(may_be_similar("src_registers", "dst_registers", "src_n_shingles", "dst_n_shingles"))
+              .select("src", "dst"))
     return (stored(likely, "likely-pairs").join(side(texts, "src", "text"), "src").join(side(texts, "dst", "text"), "dst")
             .where(confirmed("src_text", "dst_text")).select("src", "dst"))
 
@@ -150,17 +164,18 @@ def _groups(links: DataFrame) -> DataFrame:
     return stored(connected_components(links).select(F.col("node").alias("doc_id"), "component"), "groups")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
+                    method: Method = SET_SKETCH) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked when their sets of distinct runs of ``shingle_words`` words, A to Z in lower case,
+    Documents are linked when their sets of distinct runs of ``shingle_words`` words, A to Z in lower case if the method says so,
     have at least ``percent`` hundredths of their union in common.  ``component_id`` is the smallest
     ``doc_id`` that links lead to; that document is kept.  A document with fewer words is one run of all of
     them; one without words, or null, is linked with nothing.  Repeated rows of a document count once.  Two
     documents of similarity 0.8 miss each other in all bands less than once in ten million times.
     """
     docs = docs.select("doc_id", "text")
-    found = stored(sketches(docs, shingle_words), "sketches")
+    found = stored(sketches(docs, shingle_words, method), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     owners = found.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
     members = stored(found.select("doc_id", *same_set).distinct().join(owners, same_set, "left")
@@ -179,13 +194,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     # First every document with the smallest centre it meets, then with its other centres.
     to_centre = buckets.where("doc_id != centre").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"))
     pairs = to_centre.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
-    links = stored(similar_pairs(pairs, reps, texts, shingle_words, percent), "links")
+    links = stored(similar_pairs(pairs, reps, texts, shingle_words, percent, method), "links")
     groups = _groups(links)
     left = groups.select(F.col("doc_id").alias("src"), F.col("component").alias("src_group"))
     right = groups.select(F.col("doc_id").alias("dst"), F.col("component").alias("dst_group"))
     pairs = (to_centre.distinct().join(left, "src", "left").join(right, "dst", "left")
              .where("coalesce(src_group, src) != coalesce(dst_group, dst)").select("src", "dst"))
-    links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent)), "links")
+    links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent, method)), "links")
     step = None
     while True:
         groups = _groups(links)
@@ -210,7 +225,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             (F.col("doc_id") < F.col("other")) if step == 1 else F.lit(True))
         pairs = (members_left.join(centre, "bucket").where(apart & hopeful("brief", "other_brief", percent))
                  .select(F.least("doc_id", "other").alias("src"), F.greatest("doc_id", "other").alias("dst")).distinct())
-        links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent)), "links")
+        links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent, method)), "links")
     return (members.join(groups.withColumnRenamed("doc_id", "rep"), "rep", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

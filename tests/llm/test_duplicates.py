@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from partsline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprints
+from partsline.llm.fingerprints import near_duplicates_by_fingerprint
 from partsline.llm.near_dedup import hopeful, marks, near_duplicates
 from partsline.llm.repeats import cut_repeats, remove_repeats
 
@@ -84,11 +85,12 @@ def test_repeated_rows_are_cut_alike_and_not_multiplied(make_docs):
     assert sorted((r["doc_id"], r["text"]) for r in cut) == [(1, passage)] * 3 + [(2, "end")] * 3
 
 
-def test_near_duplicates_equal_brute_force(make_docs):
+@pytest.mark.parametrize(("operator", "any_case"), [(near_duplicates, True), (near_duplicates_by_fingerprint, False)])
+def test_near_duplicates_equal_brute_force(make_docs, operator, any_case):
     texts = made_up_texts(2)
     sets = []
     for t in texts:
-        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")]
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) if any_case else w for w in WORD.findall(t or "")]
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     group = list(range(len(texts)))
     for i in range(len(texts)):
@@ -96,7 +98,7 @@ def test_near_duplicates_equal_brute_force(make_docs):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    got = rows_of(near_duplicates(make_docs(texts)), "n_shingles", "component_id", "kept")
+    got = rows_of(operator(make_docs(texts)), "n_shingles", "component_id", "kept")
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
