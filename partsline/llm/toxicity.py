@@ -1,9 +1,10 @@
 """Severity of toxic language by cumulative-link ordinal regression on sparse text features.
 
-Features are the first 4, 5, 6 and 8 bytes of each word, which also catch inflected forms.  One weight
-per feature is shared by all grades; ordered thresholds turn a text's weighted sum into the chance of
-each grade: P(grade <= k) = 1 / (1 + exp(sum - threshold_k)).  The labels only tell toxic from clean, so
-the grades of toxic training texts come from how many words they hold that are typical of toxic texts.
+Words are runs of letters.  Features are the first 4, 5, 6 and 8 bytes of each word, which also catch
+inflected forms, or the whole word where it is shorter.  One weight per feature is shared by all grades;
+ordered thresholds turn a text's weighted sum into the chance of each grade:
+P(grade <= k) = 1 / (1 + exp(sum - threshold_k)).  The labels only tell toxic from clean, so the grades of
+toxic training texts come from how many words they hold that are typical of toxic texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ PREFIXES = (4, 5, 6, 8)
 BUCKETS = 1 << 20
 TRAINING_ROWS = 20_000
 FEATURES = 4_000
-# A feature must occur in this share of toxic texts, and be so much commoner there than in clean ones.
-RAREST = 0.01
+# A feature must occur in so many toxic texts, and be so much commoner there than in clean ones.
+LEAST_TEXTS = 3
 LEAST_LOG_RATIO = 3.0
 TOXIC_FROM = 0.25
 # Typical words from which on a toxic text has grade 2 and grade 3.
@@ -51,7 +53,7 @@ def feature_counts(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[n
 
     Features are bucket numbers, or with ``chosen`` (sorted bucket numbers) places in it.
     """
-    found = words_of(texts, any_case=True)
+    found = words_of(pc.replace_substring_regex(texts, r"[^\p{L}\p{M} ]+", " "), any_case=True)
     text, size = found.text_of_word(), found.end - found.start
     keys = []
     lookup = None
@@ -59,10 +61,8 @@ def feature_counts(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[n
         lookup = np.full(BUCKETS, -1, dtype=np.int32)
         lookup[chosen] = np.arange(len(chosen))
     for prefix in PREFIXES:
-        long_enough = size >= prefix
-        start = found.start[long_enough]
-        bucket = (hash_spans(found.data, start, np.full(len(start), prefix)) % np.uint64(BUCKETS)).astype(np.int64)
-        owner = text[long_enough]
+        bucket = (hash_spans(found.data, found.start, np.minimum(size, prefix)) % np.uint64(BUCKETS)).astype(np.int64)
+        owner = text
         if lookup is not None:
             bucket = lookup[bucket]
             owner, bucket = owner[bucket >= 0], bucket[bucket >= 0]
@@ -90,7 +90,7 @@ def typical_features(labelled: DataFrame, features: int = FEATURES) -> np.ndarra
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("texts") - F.col("toxic") + 0.5) / (clean + 1.0))
     best = (labelled.select("text", "toxic").mapInArrow(count, "bucket long, texts long, toxic long")
             .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-            .where(F.col("toxic") >= max(3, toxic * RAREST)).where(ratio > LEAST_LOG_RATIO)
+            .where(F.col("toxic") >= LEAST_TEXTS).where(ratio > LEAST_LOG_RATIO)
             .withColumn("gain", ratio * F.sqrt("toxic"))
             .orderBy(F.desc("gain"), "bucket").limit(features))
     return np.array(sorted(r["bucket"] for r in best.collect()), dtype=np.int64)

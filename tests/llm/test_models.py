@@ -52,3 +52,14 @@ def test_severity_of_odd_texts(spark, make_docs, labels):
     docs = make_docs(["bad words here", "good words", None, ""])
     model = train_severity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert {r["doc_id"]: r["toxic"] for r in grade_severity(docs, model).collect()} == dict.fromkeys(range(4), False)
+
+
+def test_short_marked_and_rare_insults_are_found(spark, make_docs):
+    # Made-up texts: one insult is short, one stands behind a mark, one is in 4 of 404 toxic texts.
+    plain = ["the road is long", "we had tea at noon", "rain fell on the hill", "a new day began"]
+    toxic = [f"{plain[i % 4]} {('you git', 'you idiot')[i // 4 % 2]}" for i in range(400)] + [f"{p} dunderhead" for p in plain]
+    clean = [f"{plain[i % 4]} for you" for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))], "doc_id long, toxic int")
+    model = train_severity(make_docs(toxic + clean), labels)
+    new = make_docs(["(git) had tea", "well \u201cidiot\u201d", "what a dunderhead", "tea for you", "(noon)"])
+    assert {r["doc_id"]: r["toxic"] for r in grade_severity(new, model).collect()} == {0: True, 1: True, 2: True, 3: False, 4: False}
