@@ -274,10 +274,21 @@ def anchors_without_href(xml: Column | str, path: str) -> Column:
 LOGIN_FAILED_PATH = '//span[text()[contains(., "Login failed")]]'
 
 
+# What the repair drops, so that the text around it joins: comments, tags it has no place for, control characters.
+_DROPPED = r"(?:<!--.*?-->|<[^>]*>|\p{Cntrl})*+"
+_SPLIT_LOGIN_FAILED = "(?s)" + _DROPPED.join("Login failed")
+
+
 def may_be_login_failure(html: Column | str) -> Column:
-    """False only when the raw page can't hold the phrase, also not with letters written as references."""
-    return F.coalesce(F.instr(col_(html), "Login failed") > 0, F.lit(False)) | F.coalesce(
-        F.instr(col_(html), "&#") > 0, F.lit(False))
+    """False only when the raw page can't hold the phrase, also not split by markup or with letters written as references."""
+    page = col_(html)
+    return F.coalesce((F.instr(page, "&#") > 0) | page.rlike(_SPLIT_LOGIN_FAILED), F.lit(False))
+
+
+def may_be_unreadable(html: Column | str) -> Column:
+    """False only when the repair of the raw page can't fail: it is too short for too many attributes and has no odd section."""
+    page = col_(html)
+    return F.coalesce((F.octet_length(page) > 2 * MAX_ATTRIBUTES) | (F.instr(page, "<![") > 0), F.lit(False))
 
 
 def is_login_failure(xml: Column | str) -> Column:

@@ -70,26 +70,26 @@ def site_names(sites: DataFrame) -> list[str]:
 
 def _latest_of(pages: DataFrame, urls: DataFrame) -> DataFrame:
     """Latest fetch, repaired and checked, of each URL in ``urls.url`` that was fetched."""
-    return latest_counting_pages(pages.join(urls.select("url").distinct(), "url", "left_semi"))
+    return latest_counting_pages(pages, urls)
 
 
 # ------------------------------------------------------------- quote pages --
-def quote_prices(pages: DataFrame, sites: DataFrame, profile: CompetitorProfile = COMPETITORS) -> DataFrame:
+def url_prices(pages: DataFrame, urls: DataFrame | None = None, profile: CompetitorProfile = COMPETITORS) -> DataFrame:
+    """(url, status, price_text, price) of the latest fetch of every quote page, or of those in ``urls``."""
+    parsed = with_xml(latest_fetch(pages, urls), F.col("status") == 200)
+    text = F.when(F.col("status") == 200, string_value("xml", profile.quote_price))
+    return parsed.select("url", "status", text.alias("price_text")).withColumn("price", parse_price("price_text"))
+
+
+def quote_prices(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """(site, url, status, price_text, price) for every fetched quote page, latest fetch.
 
-    A page belongs to a site when its URL starts with the template's text before
-    '{}'.  The prefix match joins every page to the broadcast site list; the
-    latest fetch is then taken per (site, url).
+    A page belongs to a site when its URL starts with the template's text before '{}', which joins it to the broadcast site list.
     """
-    prefixes = sites.select("site", F.substring_index("quote_url_template", "{}", 1).alias("prefix"))
-    matched = pages.join(broadcast_if_small(prefixes, MAX_SITES), F.col("url").startswith(F.col("prefix")))
-    latest = F.max(F.struct("fetched_at", "status", "final_url", "html")).alias("f")
-    per_url = (matched.groupBy("site", "url").agg(latest)
-               .select("site", "url", "f.status", "f.html"))
-    parsed = with_xml(per_url, F.col("status") == 200)
-    text = F.when(F.col("status") == 200, string_value("xml", profile.quote_price))
-    return (parsed.select("site", "url", "status", text.alias("price_text"))
-            .withColumn("price", parse_price("price_text")))
+    prefixes = broadcast_if_small(sites.select("site", F.substring_index("quote_url_template", "{}", 1).alias("prefix")), MAX_SITES)
+    of_site = F.col("url").startswith(F.col("prefix"))
+    prices = url_prices(pages.join(prefixes, of_site, "left_semi"))
+    return prices.join(prefixes, of_site).select("site", "url", "status", "price_text", "price")
 
 
 def quote_page_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +104,7 @@ def sku_site_prices(skus: DataFrame, pages: DataFrame, sites: DataFrame) -> Data
     lookup never grows with repeated lines.
     """
     urls = quote_urls(skus, sites).select("sku", "site", F.col("quote_url").alias("url"))
-    prices = quote_prices(pages.join(urls.select("url").distinct(), "url", "left_semi"), sites)
-    return (urls.join(prices.where(F.col("price").isNotNull()), ["site", "url"])
+    return (urls.join(url_prices(pages, urls).where(F.col("price").isNotNull()), "url")
             .select("sku", "site", "price"))
 
 
@@ -157,11 +156,8 @@ def competitor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     pages = tables.competitor_pages(spark, folder)
     urls = quote_urls(distinct_skus(tables.price_list(spark, folder)), sites).select(
         "sku", "site", F.col("quote_url").alias("url"))
-    wanted = pages.join(urls.select("url").distinct(), "url", "left_semi")
-    fetched = wanted.select("url").distinct().withColumn("fetched", F.lit(True))
-    priced = (quote_prices(wanted, sites).where(F.col("price").isNotNull())
-              .select("site", "url", F.lit(True).alias("priced")))
-    joined = urls.join(fetched, "url", "left").join(priced, ["site", "url"], "left")
+    found = url_prices(pages, urls).select("url", F.lit(True).alias("fetched"), F.when(F.col("price").isNotNull(), True).alias("priced"))
+    joined = urls.join(found, "url", "left")
     per_sku = joined.groupBy("site", "sku").agg(F.max("fetched").alias("fetched"), F.max("priced").alias("priced"))
     counts = per_sku.groupBy("site").agg(F.count("sku").alias("n_skus"), F.count("fetched").alias("n_fetched"),
                                          F.count("priced").alias("n_priced"))
@@ -410,9 +406,8 @@ def store_vs_competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
     base = cfg.direct_base_url + COMPETITORS.direct_path
     urls = ours.select("product_number").distinct().select(
         "product_number", F.concat(F.lit(base), "product_number").alias("url"))
-    pages = pages_with_prefix(tables.competitor_pages(spark, folder), base).join(
-        urls.select("url"), "url", "left_semi")
-    latest = with_xml(latest_fetch(pages).where(F.col("status") == 200))
+    pages = pages_with_prefix(tables.competitor_pages(spark, folder), base)
+    latest = with_xml(latest_fetch(pages, urls).where(F.col("status") == 200))
     theirs = latest.select("url", parse_price(first_text("xml", direct_price_path(cfg.direct_price_id),
                                                          strip=False)).alias("competitor_price"))
     joined = ours.join(urls, "product_number").join(theirs, "url").where(F.col("competitor_price").isNotNull())

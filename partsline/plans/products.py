@@ -19,7 +19,7 @@ from partsline.plans.catalog import CatalogWalk
 from partsline.plans.selectors import STORE, StoreProfile
 from partsline.sources import tables
 from partsline.sources.pages import (effective_url, latest_counting_pages, latest_fetch_outcome,
-                                     pages_with_prefix, with_xml)
+                                     no_page_reason, pages_with_prefix, with_xml)
 from partsline.sources.tables import CRAWLED_URLS_HEADER, PRODUCT_COLUMNS
 
 DETAIL_COLUMNS = ["request_url", "url", "product_number", "msrp_price", "our_price",
@@ -88,9 +88,8 @@ class ProductScrape:
     def __init__(self, crawled: DataFrame, store_pages: DataFrame, prior: DataFrame,
                  profile: StoreProfile = STORE):
         self.todo = scrape_todo(crawled, prior)
-        wanted = store_pages.join(self.todo.select("url"), "url", "left_semi")
-        self.pages = latest_counting_pages(wanted)
-        self.outcomes = latest_fetch_outcome(wanted)
+        self.pages = latest_counting_pages(store_pages, self.todo)
+        self.outcomes = latest_fetch_outcome(store_pages, self.todo)
         self.prior = prior
         self.profile = profile
 
@@ -102,14 +101,10 @@ class ProductScrape:
                 .select(*PRODUCT_COLUMNS))
 
     def errors(self) -> DataFrame:
-        joined = self.todo.select("url").join(self.outcomes.select("url", "status", "login_failed"),
-                                              "url", "left")
-        message = (F.when(F.col("status").isNull(), F.lit("no fetched page"))
-                   .when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
-                   .otherwise(F.lit("login failed")))
-        return (joined.where(F.col("status").isNull() | (F.col("status") != 200) | F.col("login_failed"))
-                .select(F.lit("product").alias("stage"), F.col("url").alias("key"),
-                        message.alias("message")))
+        joined = self.todo.select("url").join(self.outcomes.select("url", "status", "login_failed", "counts"), "url", "left")
+        message = F.when(F.col("status").isNull(), F.lit("no fetched page")).otherwise(no_page_reason())
+        return (joined.select(F.lit("product").alias("stage"), F.col("url").alias("key"), message.alias("message"))
+                .where("message is not null"))
 
     def all_products(self) -> DataFrame:
         """The products table after this run: earlier rows plus the appended ones."""
@@ -183,13 +178,8 @@ def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Listed URLs with no usable page (not fetched, bad status, login failure), for a re-crawl."""
     urls = (listed_urls(tables.crawled_urls(spark, folder)).select("url")
             .where(F.col("url").isNotNull()).distinct())
-    pages = tables.store_pages(spark, folder).join(urls, "url", "left_semi")
-    outcome = latest_fetch_outcome(pages).select("url", "status", "login_failed")
-    joined = urls.join(outcome, "url", "left")
-    reason = (F.when(F.col("status").isNull(), F.lit("not_fetched"))
-              .when(F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string")))
-              .when(F.col("login_failed"), F.lit("login_failed")))
-    return joined.select("url", reason.alias("reason")).where(F.col("reason").isNotNull())
+    outcome = latest_fetch_outcome(tables.store_pages(spark, folder), urls).select("url", "status", "login_failed", "counts")
+    return urls.join(outcome, "url", "left").select("url", no_page_reason("_").alias("reason")).where("reason is not null")
 
 
 def crawl_insights_report(spark: SparkSession, folder: str) -> DataFrame:

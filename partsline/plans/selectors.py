@@ -31,7 +31,7 @@ class StoreProfile:
     msrp_price: str = '//td[contains(text(), "MSRP Price:")]/parent::tr/td[2]/span/text()'
     our_price: str = '//td[contains(text(), "Our Price:")]/parent::tr/td[2]/span/text()'
     your_price: str = '//td[contains(text(), "Your Price:")]/parent::tr/td[2]/text()'
-    in_stock: str = '//td[contains(text(), "In Stock")]/text()'
+    in_stock: str = '//td/text()[contains(., "In Stock")]'
     # Name of the category that is itself a listing.
     direct_listing_category: str = "Other"
 

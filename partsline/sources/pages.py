@@ -17,21 +17,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partsline.functions.html import is_login_failure, may_be_login_failure, normalize_html
+from partsline.functions.html import is_login_failure, may_be_login_failure, may_be_unreadable, normalize_html
+from partsline.session import work_dir
 from partsline.sources.tables import PAGE_COLUMNS
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
-    """One row per exact ``url``: its fetch with the greatest ``fetched_at``.
+# Page tables with more bytes of files than this are read late, see ``latest_fetch``.
+LATE_READING_BYTES = 1 << 30
+# Chosen fetches up to this size are sent to every task, so that no page has to move.
+BROADCAST_BYTES = 64 << 20
 
-    Ties on ``fetched_at`` are broken by the other columns, so the result is
-    deterministic.  Written as a max over a struct, the aggregation combines
-    partially before the shuffle: a URL fetched millions of times still
-    leaves each map task as one row.
+
+def _file_bytes(df: DataFrame) -> int:
+    """The size of the files behind ``df`` as Spark's optimizer knows it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def latest_fetch(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """One row per exact ``url``: its fetch with the greatest ``fetched_at``; only of the URLs in ``urls`` if given.
+
+    In large tables the fetches are chosen on narrow columns first, and only the chosen pages are read then.  No page is in
+    a sort or an aggregation; the pages of one URL spread over all tasks.  In small tables, and without ``fetch_id``, a second
+    reading costs more than it saves: the page travels in a maximum over a struct, which combines before the shuffle.
+    Fetches at the same moment are told apart by the other columns; which of them stays is left open.
     """
-    latest = F.max(F.struct("fetched_at", "status", "final_url", "html")).alias("f")
-    return (pages.groupBy("url").agg(latest)
-            .select("url", "f.html", "f.status", "f.final_url", "f.fetched_at"))
+    wanted = pages if urls is None else pages.join(urls.select("url").distinct(), "url", "left_semi")
+    if "fetch_id" not in pages.columns or _file_bytes(pages) <= LATE_READING_BYTES:
+        latest = F.max(F.struct("fetched_at", "status", "final_url", "html")).alias("f")
+        return wanted.groupBy("url").agg(latest).select("url", "f.html", "f.status", "f.final_url", "f.fetched_at")
+    latest = F.max(F.struct("fetched_at", "status", "final_url", "fetch_id")).alias("f")
+    path = work_dir(pages.sparkSession, "latest-fetches")
+    wanted.groupBy("url").agg(latest).select("url", "f.fetch_id").write.parquet(path)
+    chosen = pages.sparkSession.read.schema("url string, fetch_id long").parquet(path)
+    chosen = F.broadcast(chosen) if _file_bytes(chosen) <= BROADCAST_BYTES else chosen.hint("shuffle_hash")
+    return pages.join(chosen, ["url", "fetch_id"], "left_semi").select(*PAGE_COLUMNS)
 
 
 def with_xml(pages: DataFrame, only_when: Column | None = None) -> DataFrame:
@@ -56,32 +75,41 @@ def flag_login_failure(pages: DataFrame) -> DataFrame:
 REPAIRED_COLUMNS = {"url", "xml", "counts", "login_failed"}
 
 
-def latest_counting_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL with ``xml``, ``counts`` and ``login_failed``.
+def _with_verdict(repaired: DataFrame) -> DataFrame:
+    """Add ``login_failed`` and ``counts`` to pages with ``xml`` and ``parse_error``."""
+    readable = F.col("parse_error").isNull()
+    return flag_login_failure(repaired).withColumn("counts", (F.col("status") == 200) & ~F.col("login_failed") & readable)
+
+
+def latest_counting_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """The latest fetch of each URL (of ``urls``, if given) with ``xml``, ``counts`` and ``login_failed``.
 
-    ``counts`` is true when the latest fetch has status 200 and is not a
-    login-failure page.  Only status-200 pages are repaired.  A repaired
-    snapshot (see ``write_repaired_snapshot``) is returned as it is.
+    ``counts`` is true when the latest fetch has status 200, could be repaired and is not a login-failure page.
+    Only status-200 pages are repaired.  A repaired snapshot (see ``write_repaired_snapshot``) is returned as it is.
     """
     if REPAIRED_COLUMNS <= set(pages.columns):
-        return pages
-    latest = latest_fetch(pages)
-    repaired = flag_login_failure(with_xml(latest, F.col("status") == 200))
-    return repaired.withColumn("counts", (F.col("status") == 200) & ~F.col("login_failed"))
+        return pages if urls is None else pages.join(urls.select("url").distinct(), "url", "left_semi")
+    return _with_verdict(with_xml(latest_fetch(pages, urls), F.col("status") == 200))
 
 
-def latest_fetch_outcome(pages: DataFrame) -> DataFrame:
-    """Latest fetch of each URL with ``login_failed`` and ``counts``, for jobs that need no content.
+def latest_fetch_outcome(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """``latest_counting_pages`` without their content, for jobs that only ask whether a page counts.
 
-    Only pages whose raw text may hold the login failure are repaired.
+    Only pages whose raw text may hold the login failure, or may defeat the repair, are repaired.
     """
     if REPAIRED_COLUMNS <= set(pages.columns):
-        return pages
-    latest = latest_fetch(pages)
-    maybe = (F.col("status") == 200) & may_be_login_failure("html")
-    repaired = flag_login_failure(with_xml(latest, maybe))
-    return (repaired.drop("xml", "parse_error")
-            .withColumn("counts", (F.col("status") == 200) & ~F.col("login_failed")))
+        return latest_counting_pages(pages, urls)
+    doubtful = (F.col("status") == 200) & (may_be_login_failure("html") | may_be_unreadable("html"))
+    return _with_verdict(with_xml(latest_fetch(pages, urls), doubtful)).drop("xml")
+
+
+def no_page_reason(sep: str = " ") -> Column:
+    """Why a URL has no counting page, from its outcome after a left join; NULL when it has one."""
+    words = [F.lit(text.replace(" ", sep)) for text in ("not fetched", "status ", "login failed", "unreadable page")]
+    return (F.when(F.col("status").isNull(), words[0])
+            .when(F.col("status") != 200, F.concat(words[1], F.col("status").cast("string")))
+            .when(F.col("login_failed"), words[2])
+            .when(~F.col("counts"), words[3]))
 
 
 def counting_pages(pages: DataFrame) -> DataFrame:

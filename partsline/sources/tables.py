@@ -7,6 +7,7 @@ columns a job needs, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRICE_LIST_COLUMNS = ["row_id", "brand", "sku", "description", "list_price", "upc",
@@ -44,12 +45,18 @@ def price_list(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_list")
 
 
+def page_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of fetches, each with a ``fetch_id``: its place in the files, by which its page is found later."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("fetch_id")
+    return read_table(spark, folder, name).select(*PAGE_COLUMNS, place)
+
+
 def store_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "store_pages").select(*PAGE_COLUMNS)
+    return page_table(spark, folder, "store_pages")
 
 
 def competitor_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "competitor_pages").select(*PAGE_COLUMNS)
+    return page_table(spark, folder, "competitor_pages")
 
 
 def competitor_sites(spark: SparkSession, folder: str) -> DataFrame:
