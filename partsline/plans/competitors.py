@@ -30,7 +30,9 @@ from partsline.operators.reshape import pivot_values
 from partsline.operators.sampling import fixed_sample, stratified_sample
 from partsline.plans.price_list import MAX_SITES, distinct_skus, quote_urls
 from partsline.plans.selectors import COMPETITORS, CompetitorProfile, direct_price_path
+from partsline.session import materialize
 from partsline.sources import tables
+from partsline.sources.batches import BatchTable
 from partsline.sources.pages import latest_counting_pages, latest_fetch, pages_with_prefix, with_xml
 from partsline.sources.tables import PRICE_LIST_COLUMNS
 
@@ -260,8 +262,6 @@ class SearchMatch:
         # A hit may lead to any page of the site but another search.
         offer_pages = pages_with_prefix(pages, base).where(~F.col("url").startswith(base + profile.search_path))
         if materialize_hits:
-            from partsline.session import materialize
-
             self.hits = materialize(self.hits)
             offers = _latest_of(offer_pages, self.hits)
         else:
@@ -309,10 +309,14 @@ def competitor_search_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_competitor_search_match(spark: SparkSession, folder: str, output: str) -> None:
-    """Append matched and unmatched offers under ``output``; write the errors table."""
+    """Append the matched and unmatched offers that ``output`` lacks to its tables; write the errors table.
+
+    The tables ``matched_offers`` and ``unmatched_offers`` are ``BatchTable``s: a run that stops half-way adds nothing.
+    """
     m = search_match(spark, folder)
-    m.matched_offers().write.mode("append").parquet(f"{output}/matched_offers")
-    m.unmatched_offers().write.mode("append").parquet(f"{output}/unmatched_offers")
+    for name, offers in (("matched_offers", m.matched_offers()), ("unmatched_offers", m.unmatched_offers())):
+        table = BatchTable(spark, f"{output}/{name}", offers.schema)
+        table.append(materialize(offers.join(table.read().select("sku", "url"), ["sku", "url"], "left_anti")))
     m.errors().write.mode("overwrite").parquet(f"{output}/errors")
 
 

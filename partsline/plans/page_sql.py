@@ -86,7 +86,7 @@ FROM a
 """
 
 _QUOTE_SPAN = '<span class=(?:price|"(?:[^"]* )?price(?: [^"]*)?")>'
-_QUOTE_TEXT = f"regexp_replace(regexp_extract(html, '{_QUOTE_SPAN}(.*?)</span>', 1), '<[^>]*>', '', 'g')"
+QUOTE_TEXT = f"regexp_replace(regexp_extract(html, '{_QUOTE_SPAN}(.*?)</span>', 1), '<[^>]*>', '', 'g')"
 
 QUOTE_PAGE_PRICES_SQL = f"""
 WITH s AS (SELECT site, split_part(quote_url_template, '{{}}', 1) AS prefix FROM competitor_sites),
@@ -94,7 +94,7 @@ p AS (SELECT s.site, c.* FROM competitor_pages c JOIN s ON starts_with(c.url, s.
       QUALIFY row_number() OVER (PARTITION BY s.site, c.url ORDER BY fetched_at DESC, status DESC,
                                  final_url DESC NULLS LAST, html DESC NULLS LAST) = 1),
 t AS (SELECT site, url, status,
-        CASE WHEN status = 200 AND regexp_matches(html, '{_QUOTE_SPAN}') THEN {unent(_QUOTE_TEXT)} END AS price_text
+        CASE WHEN status = 200 AND regexp_matches(html, '{_QUOTE_SPAN}') THEN {unent(QUOTE_TEXT)} END AS price_text
       FROM p)
 SELECT site, url, status, price_text,
        TRY_CAST(nullif(regexp_replace(price_text, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price
@@ -103,6 +103,8 @@ FROM t
 
 _H5 = "regexp_extract(html, '<div id=variant-info-wrap><div><h5>(.*?)</h5>', 1)"
 
+OFFER_PRICE = first_match("html", "</h5><div><div>[^<]*</div><div><div>[^<]", "</h5><div><div>[^<]*</div><div><div>([^<]+)")
+
 OFFER_DETAILS_SQL = f"""
 WITH s AS (SELECT search_base_url AS b FROM competitor_sites WHERE search_base_url IS NOT NULL),
 p AS (SELECT l.url, l.html, {_H5} AS h5 FROM ({latest("competitor_pages")}) l, s
@@ -113,7 +115,7 @@ SELECT url,
     AS page_sku,
   {unent(first_match("html", "<div id=maincontent><main><div><h1>[^<]", "<div id=maincontent><main><div><h1>([^<]+)"))}
     AS title,
-  {unent(first_match("html", "</h5><div><div>[^<]*</div><div><div>[^<]", "</h5><div><div>[^<]*</div><div><div>([^<]+)"))}
+  {unent(OFFER_PRICE)}
     AS price
 FROM p
 """
@@ -211,7 +213,7 @@ od AS (SELECT url,
     AS page_sku,
   {unent(first_match("html", "<div id=maincontent><main><div><h1>[^<]", "<div id=maincontent><main><div><h1>([^<]+)"))}
     AS title,
-  {unent(first_match("html", "</h5><div><div>[^<]*</div><div><div>[^<]", "</h5><div><div>[^<]*</div><div><div>([^<]+)"))}
+  {unent(OFFER_PRICE)}
     AS price
   FROM op),
 hits AS (SELECT DISTINCT k.sku, unnest(sr.hit_urls) AS url
@@ -243,7 +245,7 @@ qp AS (SELECT qs.site, c.* FROM competitor_pages c JOIN qs ON starts_with(c.url,
        QUALIFY row_number() OVER (PARTITION BY qs.site, c.url ORDER BY fetched_at DESC, status DESC,
                                   final_url DESC NULLS LAST, html DESC NULLS LAST) = 1),
 qt AS (SELECT site, url, status,
-         CASE WHEN status = 200 AND regexp_matches(html, '{_QUOTE_SPAN}') THEN {unent(_QUOTE_TEXT)} END AS price_text
+         CASE WHEN status = 200 AND regexp_matches(html, '{_QUOTE_SPAN}') THEN {unent(QUOTE_TEXT)} END AS price_text
        FROM qp),
 qprice AS (SELECT site, url, status,
                   TRY_CAST(nullif(regexp_replace(price_text, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price FROM qt),

@@ -45,10 +45,14 @@ def price_list(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_list")
 
 
-def page_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of fetches, each with a ``fetch_id``: its place in the files, by which its page is found later."""
+def page_file(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of fetches, each with a ``fetch_id``: its place in the files, by which its page is found later."""
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("fetch_id")
-    return read_table(spark, folder, name).select(*PAGE_COLUMNS, place)
+    return spark.read.parquet(path).select(*PAGE_COLUMNS, place)
+
+
+def page_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return page_file(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def store_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partsline.functions.html import first_text, is_login_failure
 from partsline.operators.dedup import drop_header_rows
 from partsline.plans.competitors import SearchMatch, SiteConfig
 from partsline.plans.price_list import distinct_skus
 from partsline.plans.products import product_fields
+from partsline.plans.reports import MOST_BATCHES, snapshot_table, upsert_latest
 from partsline.plans.selectors import COMPETITORS, STORE, StoreProfile, direct_price_path
 from partsline.sources import tables
+from partsline.sources.batches import BatchTable
 from partsline.sources.pages import with_xml
 from partsline.sources.tables import CRAWLED_URLS_HEADER, PAGES_SCHEMA
-from partsline.session import work_dir
+from partsline.session import materialize, work_dir
 
 PRODUCT_STREAM_COLUMNS = ["request_url", "url", "product_number", "msrp_price", "our_price",
                           "your_price", "in_stock_status"]
@@ -63,8 +66,8 @@ def product_scrape_stream_plan(fetches: DataFrame, profile: StoreProfile = STORE
     pages = fetches.where(F.col("url").startswith(profile.product_prefix))
     repaired = with_xml(pages, F.col("status") == 200)
     flagged = repaired.withColumn(
-        "qualifies", (F.col("status") == 200) & ~is_login_failure("xml"))
-    extracted = product_fields(flagged, profile).select(*PRODUCT_STREAM_COLUMNS, "qualifies", "status")
+        "qualifies", (F.col("status") == 200) & ~is_login_failure("xml") & F.col("parse_error").isNull())
+    extracted = product_fields(flagged, profile).select(*PRODUCT_STREAM_COLUMNS, "qualifies", "status", "parse_error")
     return extracted.dropDuplicates(["request_url", "qualifies"])
 
 
@@ -75,7 +78,7 @@ def run_product_scrape_stream(fetches: DataFrame, products_path: str, errors_pat
         df = df.persist()
         _write_batch(df.where("qualifies").select(*PRODUCT_STREAM_COLUMNS), products_path, batch_id)
         reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))) \
-            .otherwise(F.lit("login failed"))
+            .when(F.col("parse_error").isNotNull(), F.lit("unreadable page")).otherwise(F.lit("login failed"))
         _write_batch(df.where(~F.col("qualifies")).select(
             F.lit("product").alias("stage"), F.col("request_url").alias("key"), reason.alias("message")),
             errors_path, batch_id)
@@ -137,65 +140,69 @@ def direct_offer_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------ search and verify --
+_OFFERS = "array<struct<url:string,product_name:string,price:string,page_part_number:string,page_sku:string>>"
+_KINDS = {"matched_offers": True, "unmatched_offers": False}
+
+
+def _sku_table(spark: SparkSession, out: str, name: str, value: str) -> BatchTable:
+    """A table with a row for each SKU and batch that changed it; the row of the last batch holds."""
+    return BatchTable(spark, f"{out}/{name}", T.StructType.fromDDL(f"sku string, batch long, found {value}"))
+
+
+def _current(table: DataFrame) -> DataFrame:
+    return table.groupBy("sku").agg(F.max_by("found", "batch").alias("found"), F.max("batch").alias("batch"))
+
+
 def run_search_match_stream(spark: SparkSession, fetches: DataFrame, price_list: DataFrame, cfg: SiteConfig,
-                            out: str, checkpoint: str, buckets: int = 64) -> None:
+                            out: str, checkpoint: str) -> None:
     """Keep matched and unmatched offers current as search and offer pages arrive.
 
-    State kept under ``out``: a latest-fetch snapshot of search and offer pages
-    (an older fetch never replaces a newer one), the hits of every search, and
-    the offer rows; hits and rows are partitioned by a hash bucket of the SKU.
-    Each micro-batch merges its pages into the snapshot, finds the SKU buckets
-    it can change (SKUs whose search page arrived, and SKUs whose known hits
-    point at an offer page that arrived), and recomputes and replaces only
-    those buckets.  After any batch the rows equal the batch job over every
-    page seen so far, so a restart or rerun leaves them unchanged.
+    Under ``out`` lie the fetched pages, the hits of every search, and the tables ``matched_offers`` and ``unmatched_offers``.  Each
+    micro-batch adds its own pages, finds the SKUs that they can change (those whose search page arrived, and those with a
+    hit among the arrived offer pages), and adds the new state of these SKUs only.  An older fetch never counts against a newer
+    one.  After any batch the offers equal the batch job over every page seen so far.  A batch that is replayed after a stop
+    adds nothing twice, and tables of many batches are rewritten as one.
     """
-    from partsline.plans.reports import read_snapshot, upsert_latest
-    from partsline.session import materialize
-    from partsline.sources.csv_io import scan_or_empty
-    from pyspark.sql import types as T
-
     base = cfg.search_base_url
     search_prefix = base + COMPETITORS.search_path
     relevant = fetches.where(F.col("url").startswith(base))
-    snapshot, hits_path, rows_path = f"{out}/page_snapshot", f"{out}/hits", f"{out}/offer_rows"
-    hits_schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("url", T.StringType()),
-                                T.StructField("sku_bucket", T.IntegerType())])
-
-    def bucket_of(c: str):
-        return (F.abs(F.xxhash64(c)) % buckets).cast("int")
-
-    def replace_buckets(df: DataFrame, path: str, touched: DataFrame) -> None:
-        # One marker row (sku NULL) per touched bucket, so a bucket left with no
-        # rows is still rewritten; readers drop the markers.
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields
-                                   if f.name != "sku_bucket"], "sku_bucket")
-        (df.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sku_bucket").parquet(path))
+    hits = _sku_table(spark, out, "hits", "array<string>")
+    offers = {name: _sku_table(spark, out, name, _OFFERS) for name in _KINDS}
+
+    def keep(table: BatchTable, touched: DataFrame, found: DataFrame, batch_id: int) -> None:
+        # SKUs without any row get an empty array, which replaces what they had.
+        kind = table.schema["found"].dataType
+        rows = touched.join(found, "sku", "left").select("sku", F.lit(batch_id).cast("long").alias("batch"),
+                                                         F.coalesce("found", F.array().cast(kind)).alias("found"))
+        table.append(rows, str(batch_id))
+        if len(table.commits()) > MOST_BATCHES:
+            table.replace(_current(table.read()), str(batch_id))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         arrived = materialize(df.select(*df.columns))
-        upsert_latest(spark, arrived, snapshot)
+        upsert_latest(spark, arrived, f"{out}/pages", str(batch_id))
         searched = arrived.where(F.col("url").startswith(search_prefix)).select(
             F.substring(F.col("url"), len(search_prefix) + 1, 1 << 30).alias("sku"))
-        known_hits = scan_or_empty(spark, hits_path, hits_schema, fmt="parquet").where(F.col("sku").isNotNull())
-        via_offers = known_hits.join(arrived.select("url").distinct(), "url", "left_semi").select("sku")
-        touched = materialize(searched.unionByName(via_offers).select(bucket_of("sku").alias("sku_bucket"))
-                              .distinct())
-        skus = (distinct_skus(price_list).withColumn("sku_bucket", bucket_of("sku"))
-                .join(touched, "sku_bucket", "left_semi"))
-        match = SearchMatch(price_list, read_snapshot(spark, snapshot), cfg, skus=skus, materialize_hits=True)
-        rows = materialize(match.rows().withColumn("sku_bucket", bucket_of("sku")))
-        replace_buckets(match.hits.withColumn("sku_bucket", bucket_of("sku")), hits_path, touched)
-        replace_buckets(rows, rows_path, touched)
+        via_offers = (hits.read().select("sku", F.explode("found").alias("url"))
+                      .join(arrived.select("url").distinct(), "url", "left_semi").select("sku"))
+        touched = materialize(distinct_skus(price_list).join(searched.unionByName(via_offers), "sku", "left_semi"))
+        pages = snapshot_table(spark, f"{out}/pages").read()
+        match = SearchMatch(price_list, pages, cfg, skus=touched, materialize_hits=True)
+        rows = materialize(match.rows())
+        for name, matched in _KINDS.items():
+            own = F.struct("url", "product_name", "price", "page_part_number", "page_sku")
+            found = rows.where(F.col("matched") == matched).groupBy("sku").agg(F.collect_list(own).alias("found"))
+            keep(offers[name], touched, found, batch_id)
+        keep(hits, touched, match.hits.groupBy("sku").agg(F.collect_list("url").alias("found")), batch_id)
 
     _run(relevant.writeStream.foreachBatch(batch), checkpoint)
 
 
 def read_offer_rows(spark: SparkSession, out: str) -> DataFrame:
     """The current offer rows kept by ``run_search_match_stream`` under ``out``."""
-    rows = spark.read.parquet(f"{out}/offer_rows").where(F.col("sku").isNotNull())
-    return rows.select("sku", "url", "matched", "product_name", "price", "page_part_number", "page_sku")
+    parts = [_current(_sku_table(spark, out, name, _OFFERS).read()).select("sku", F.lit(matched).alias("matched"), F.inline("found"))
+             for name, matched in _KINDS.items()]
+    return parts[0].unionByName(parts[1]).select("sku", "url", "matched", "product_name", "price", "page_part_number", "page_sku")
 
 
 def matched_offers(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from partsline.plans.catalog import CatalogWalk
 from partsline.plans.competitors import SearchMatch, SiteConfig
 from partsline.plans.products import ProductScrape
-from partsline.sources.csv_io import append_csv, read_csv, scan_or_empty, write_csv
+from partsline.sources.batches import BatchTable
+from partsline.sources.csv_io import read_csv, scan_or_empty, write_csv
 from partsline.sources.tables import PAGES_SCHEMA, PRODUCTS_SCHEMA
 from partsline.streaming.jobs import run_product_scrape_stream
 
@@ -118,10 +119,10 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(df, path)
     back = sorted(tuple(r) for r in read_csv(spark, path).collect())
     assert back == sorted([('3" pipe, chrome', "  padded ", "line\nbreak", "007"), ("NA", None, None, "café")])
-    append_csv(df.limit(1), str(tmp_path / "app"))
-    append_csv(df.limit(0), str(tmp_path / "app"))
-    append_csv(df, str(tmp_path / "app"))
-    assert read_csv(spark, str(tmp_path / "app"), names="a, b ,c,d").count() == 3
+    grown = BatchTable(spark, str(tmp_path / "app"), df.schema, fmt="csv")
+    for batch in (df.limit(1), df.limit(0), df):
+        grown.append(batch)
+    assert grown.read().count() == 3
     latin = str(tmp_path / "latin")
     write_csv(df.select("d"), latin, header=False)
     got = sorted(r.d for r in read_csv(spark, latin, names=["d"], encoding="ISO-8859-1", header=False).collect())
