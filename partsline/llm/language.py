@@ -25,6 +25,7 @@ UNKNOWN = "und"
 LONGEST_SEQUENCE = 5
 TRAINING_ROWS = 20_000
 ENTRIES = 30_000
+LARGEST_HASH = (1 << 63) - 1
 
 _LETTERS = regex.compile(r"\p{L}+")
 _SCHEMA = "doc_id long, lang_pred string, score double"
@@ -56,7 +57,7 @@ class LanguageModel:
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, or all if there are fewer, chosen by a hash of ``key``."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return df.where(F.shiftrightunsigned(F.xxhash64(key), 1) <= min(LARGEST_HASH, int(share * LARGEST_HASH)))
 
 
 def _frequencies(counts: DataFrame, item: str, entries: int) -> list[tuple[str, str, int]]:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from partsline.llm.language import document_languages, drop_unknown_language, identify_languages, train_languages
+from partsline.llm.language import bounded_sample, document_languages, drop_unknown_language, identify_languages, train_languages
 from partsline.llm.toxicity import document_severity, grade_severity, train_severity
 from partsline.sources.tables import read_table
 
@@ -63,3 +63,23 @@ def test_short_marked_and_rare_insults_are_found(spark, make_docs):
     model = train_severity(make_docs(toxic + clean), labels)
     new = make_docs(["(git) had tea", "well \u201cidiot\u201d", "what a dunderhead", "tea for you", "(noon)"])
     assert {r["doc_id"]: r["toxic"] for r in grade_severity(new, model).collect()} == {0: True, 1: True, 2: True, 3: False, 4: False}
+
+
+class ManyRows:
+    """Rows that say they are 100 billion, of which these are some."""
+
+    def __init__(self, rows):
+        self.where = rows.where
+
+    def count(self):
+        return 10**11
+
+
+def test_training_sample_has_its_size_and_never_ends_up_empty(spark):
+    rows = spark.range(3_000_000).withColumnRenamed("id", "doc_id")
+    assert abs(bounded_sample(rows, "doc_id", 1_000).count() - 1_000) < 200
+    assert bounded_sample(rows, "doc_id", 4_000_000).count() == 3_000_000
+    # A hundred-thousandth of the rows that there seem to be, so about 30 of these.
+    assert 10 < bounded_sample(ManyRows(rows), "doc_id", 1_000_000).count() < 60
+    # Less than a millionth of them.
+    assert 0 < bounded_sample(ManyRows(rows), "doc_id", 90_000).count() < 12

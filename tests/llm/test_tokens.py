@@ -37,6 +37,17 @@ def test_ids_and_text_equal_the_library(spark, make_docs, library):
         assert row["text"] == library.decode(expected, skip_special_tokens=False)
 
 
+def best_fit_decreasing(lengths, capacity):
+    """How many sequences it takes to put each piece, longest first, where it leaves the smallest gap."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= length]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append(min(fitting, default=capacity) - length)
+    return len(gaps)
+
+
 def test_packing_keeps_every_token_once(make_docs, library):
     texts = made_up_texts()
     pieces = token_pieces(make_docs(texts), default_tokenizer(), capacity=64)
@@ -58,8 +69,12 @@ def test_packing_keeps_every_token_once(make_docs, library):
             assert offset == end
             end += length
         assert end <= 64
-    # Hardly any padding: one sequence more per lot than the tokens need.
-    assert len(of_sequence) <= -(-sum(r["length"] for r in rows) // 64) + -(-len(rows) // 300) + 1
+    lots = {}
+    for r in rows:
+        lots.setdefault(r["sequence_id"] >> 32, []).append(r)
+    assert len(lots) == 3
+    for lot in lots.values():
+        assert len({r["sequence_id"] for r in lot}) <= best_fit_decreasing([r["length"] for r in lot], 64)
 
 
 def test_empty_table(make_docs):
