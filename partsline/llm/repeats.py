@@ -1,10 +1,9 @@
-"""Removal of passages that documents repeat, located with sharded Aho-Corasick automata.
+"""Removal of passages that documents repeat, found through hashes of sampled phrases.
 
-Documents are dealt into shards of bounded size.  Phrases that recur anywhere are found by their hashes:
-of every passage the same few phrases are sampled wherever it stands.  Each shard compiles the recurring
-phrases it is concerned with into an automaton and streams its documents through it, which locates every
-occurrence.  The passages around the occurrences are then confirmed: a passage is repeated when the same
-words also start earlier, in a document with a smaller id or further ahead in the same one.
+Documents are dealt into shards of bounded size.  Of every passage the same few phrases are sampled wherever it stands, so
+their hashes tell which phrases recur anywhere.  Each shard also streams its documents through an automaton of its recurring
+phrases, but the hashes alone find every passage.  A passage is repeated when the same words, by their hash, also start
+earlier, in a document with a smaller id or further ahead in the same one.
 
 What shards ask each other travels as sorted arrays of hashes, an array per shard and range of hashes.
 """
