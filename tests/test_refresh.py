@@ -68,6 +68,14 @@ def test_refresh_from_the_shell_adds_nothing_twice(spark, sf001, tmp_path):
     assert {"catalog", "errors", "catalog_insights", "product_insights"} <= set(os.listdir(out))
 
 
+def test_offers_found_again_are_stored_once(spark, sf001, tmp_path):
+    counts = []
+    for _ in range(2):
+        competitors.run_competitor_search_match(spark, sf001, str(tmp_path))
+        counts.append([spark.read.parquet(f"{tmp_path}/{name}/data/*").count() for name in ("matched_offers", "unmatched_offers")])
+    assert counts[0] == counts[1] and min(counts[0]) > 0
+
+
 def test_shell_keeps_earlier_output_and_rejects_unknown_options(spark, sf001, tmp_path):
     job = ["table_row_counts", sf001, str(tmp_path / "counts")]
     shell.main(job)
