@@ -1,9 +1,9 @@
-"""Removal of passages that documents repeat, found through hashes of sampled phrases.
+"""Removal of passages that documents repeat, located with sharded Aho-Corasick automata.
 
 Documents are dealt into shards of bounded size.  Of every passage the same few phrases are sampled wherever it stands, so
-their hashes tell which phrases recur anywhere.  Each shard also streams its documents through an automaton of its recurring
-phrases, but the hashes alone find every passage.  A passage is repeated when the same words, by their hash, also start
-earlier, in a document with a smaller id or further ahead in the same one.
+their hashes tell which phrases recur anywhere.  Each shard compiles its recurring phrases into an automaton and streams its
+documents through it; only passages around the places that it finds are judged.  A passage is repeated when the same words,
+by their hash, also start earlier, in a document with a smaller id or further ahead in the same one.
 
 What shards ask each other travels as sorted arrays of hashes, an array per shard and range of hashes.
 """
@@ -13,9 +13,11 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsline.llm.storage import stored
 from partsline.llm.words import Words, gather, sequence_hashes, words_of
 from partsline.sources.tables import read_table
 
@@ -23,6 +25,11 @@ PASSAGE_WORDS = 20
 PHRASE_WORDS = 10
 SHARD_BYTES = 8 << 20
 RANGE_BYTES = 32 << 20
+# The automaton reads a word as one of this many letters.  It looks through the letters of a state one by one, so few are fast.
+LETTERS = 64
+
+# Marks the rows that a shard leaves for itself, in place of a range of hashes.
+OWN = -1
 
 _KEYS = "bucket int, shard int, keys binary, firsts binary"
 _ANSWERS = "shard int, keys binary, firsts binary"
@@ -30,35 +37,46 @@ _KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
 class Shard:
-    """The words of a shard's documents, by ascending doc_id."""
+    """The words of a shard's documents, by ascending doc_id; null comes first."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by("doc_id").combine_chunks()
-        self.doc_ids = table["doc_id"].to_numpy()
-        texts = table["text"]
-        texts = texts.chunk(0) if texts.num_chunks else pa.array([], pa.string())
-        self.words: Words = words_of(texts)
+        ids = table["doc_id"].cast(pa.int64())
+        # Rows that share an id are ordered by text, so that every step numbers the words alike.
+        table = pa.table({"id": ids, "place": pc.fill_null(ids, np.iinfo(np.int64).min), "text": table["text"]}).sort_by(
+            [("place", "ascending"), ("text", "ascending")]).combine_chunks()
+        self.ids, self.doc_ids = table["id"], table["place"].to_numpy()
+        self.words: Words = words_of(table["text"].chunk(0) if len(table) else pa.array([], pa.string()))
         self.owner = self.words.text_of_word()
+        self._runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the runs of ``length`` words from each word on, and which of them lie in one document."""
-        runs = sequence_hashes(self.words.hashes, length)
-        return runs, self.owner[:len(runs)] == self.owner[length - 1:length - 1 + len(runs)]
+        if length not in self._runs:
+            runs = sequence_hashes(self.words.hashes, length)
+            self._runs[length] = runs, self.owner[:len(runs)] == self.owner[length - 1:length - 1 + len(runs)]
+        return self._runs[length]
 
     def phrases(self) -> np.ndarray:
         """Starts of the sampled phrases: in every passage, the phrase with the smallest hash."""
-        runs, whole = self.runs(PHRASE_WORDS)
-        choices = PASSAGE_WORDS - PHRASE_WORDS + 1
-        passages = self.runs(PASSAGE_WORDS)[1]
-        if not passages.any():
+        runs, whole = self.runs(PHRASE_WORDS)[0], self.runs(PASSAGE_WORDS)[1]
+        if not whole.any():
             return np.zeros(0, dtype=np.int64)
-        smallest, at = runs[:len(passages)].copy(), np.arange(len(passages))
-        for k in range(1, choices):
-            other = runs[k:k + len(passages)]
-            better = other < smallest
-            smallest[better] = other[better]
-            at[better] = np.flatnonzero(better) + k
-        return np.unique(at[passages])
+        choices = PASSAGE_WORDS - PHRASE_WORDS + 1
+        smallest = np.where(whole, _sliding(np.minimum, runs, choices), np.uint64(0))
+        # A phrase is sampled if it is the smallest of any passage around it; no passage there has a greater smallest one.
+        edge = np.zeros(choices - 1, dtype=np.uint64)
+        return np.flatnonzero((_sliding(np.maximum, np.concatenate([edge, smallest, edge]), choices) == runs)
+                              & self.runs(PHRASE_WORDS)[1])
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``best`` of each ``width`` consecutive values."""
+    known = 1
+    while known < width:
+        step = min(known, width - known)
+        values = best(values[:-step], values[step:])
+        known += step
+    return values
 
 
 def _blob(values: np.ndarray) -> bytes:
@@ -67,8 +85,9 @@ def _blob(values: np.ndarray) -> bytes:
 
 def _by_range(shard: int, keys: np.ndarray, firsts: np.ndarray | None, buckets: int) -> pa.Table:
     """Cut sorted distinct keys into ranges of hashes, a row each."""
-    edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], dtype=np.uint64))
-    spans = [(b, i, j) for b, (i, j) in enumerate(zip(edges, [*edges[1:], len(keys)], strict=True)) if j > i]
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets))).tolist()
+    spans = [(int(bucket[i]), i, j) for i, j in zip(edges, [*edges, len(keys)][1:], strict=True)]
     return pa.table({
         "bucket": pa.array([b for b, _, _ in spans], pa.int32()), "shard": pa.array([shard] * len(spans), pa.int32()),
         "keys": pa.array([_blob(keys[i:j]) for _, i, j in spans], pa.binary()),
@@ -111,26 +130,30 @@ def _among(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == values, at, -1)
 
 
+def recurring_phrases(shard: Shard, elsewhere: np.ndarray) -> np.ndarray:
+    """One start for each sampled phrase that stands twice in the shard or is among the sorted hashes ``elsewhere``."""
+    phrases = shard.phrases()
+    hashes, first, count = np.unique(shard.runs(PHRASE_WORDS)[0][phrases], return_index=True, return_counts=True)
+    return phrases[first[(count > 1) | (_among(hashes, elsewhere) >= 0)]]
+
+
 def locate(shard: Shard, starts: np.ndarray) -> np.ndarray:
     """Starts of all occurrences, in the shard's documents, of the phrases that begin at ``starts``.
 
-    Words become letters, so that one automaton step reads one word.  Two words may share a letter, which
-    adds occurrences but never loses one.
+    Words become letters, so that one automaton step reads one word.  Words may share a letter; what the automaton finds is
+    therefore held against the hashes of the phrases.
     """
-    _, letter = np.unique(shard.words.hashes, return_inverse=True)
-    letter = letter % 1_000_000 + 1
-    letter[letter >= 0xD800] += 0x800
-    letters = letter.astype("<u4").tobytes().decode("utf-32-le")
+    if not len(starts):
+        return starts
+    letters = (shard.words.hashes % np.uint64(LETTERS) + np.uint64(1)).astype(np.uint8).tobytes().decode("ascii")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for start in starts.tolist():
         automaton.add_word(letters[start:start + PHRASE_WORDS])
-    if not len(automaton):
-        return starts
     automaton.make_automaton()
-    bounds = shard.words.first.tolist()
-    ends = (end for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a >= PASSAGE_WORDS
-            for end, _ in automaton.iter(letters, a, b))
-    return np.fromiter(ends, dtype=np.int64) - (PHRASE_WORDS - 1)
+    found = np.fromiter((end for end, _ in automaton.iter(letters)), dtype=np.int64) - (PHRASE_WORDS - 1)
+    runs, whole = shard.runs(PHRASE_WORDS)
+    found = found[whole[found]]
+    return found[_among(runs[found], np.sort(runs[starts])) >= 0]
 
 
 def passages_around(shard: Shard, phrases: np.ndarray) -> np.ndarray:
@@ -143,10 +166,9 @@ def passages_around(shard: Shard, phrases: np.ndarray) -> np.ndarray:
     return np.flatnonzero((np.cumsum(change[:-1]) > 0) & whole)
 
 
-def covered_words(shard: Shard, keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Which words lie in a passage that also starts earlier, here or, by ``keys`` and ``firsts``, elsewhere."""
-    runs, whole = shard.runs(PASSAGE_WORDS)
-    starts = np.flatnonzero(whole)
+def covered_words(shard: Shard, starts: np.ndarray, keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Which words lie in one of the passages at ``starts`` that also starts earlier, here or, by ``keys`` and ``firsts``, elsewhere."""
+    runs, _ = shard.runs(PASSAGE_WORDS)
     _, first_here, which = np.unique(runs[starts], return_index=True, return_inverse=True)
     doc_id, in_doc = shard.doc_ids[shard.owner[starts]], starts - shard.words.first[shard.owner[starts]]
     here = first_here[which]
@@ -176,7 +198,8 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, range_bytes:
 
     A word is removed when it lies in 20 consecutive words of its document that also start earlier.  All
     passages are judged on the input.  ``kept_text`` joins the words that stay by single spaces.  Null and
-    empty texts have no words; rows that repeat a document don't count as earlier.  Other columns are ignored.
+    empty texts have no words; rows that repeat a document don't count as earlier.  Rows without a ``doc_id`` count as one
+    document before all others.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -188,30 +211,35 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, range_bytes:
         return _by_range(key[0].as_py(), np.unique(shard.runs(PHRASE_WORDS)[0][shard.phrases()]), None, buckets)
 
     def ask_passages(key: tuple[pa.Scalar], table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return _by_range(0, np.zeros(0, dtype=np.uint64), None, buckets)
         shard = Shard(table)
-        phrases = shard.phrases()
-        hashes = shard.runs(PHRASE_WORDS)[0][phrases]
-        recurring = phrases[_among(hashes, _answer(answers)[0]) >= 0]
-        passages = passages_around(shard, locate(shard, recurring))
+        passages = passages_around(shard, locate(shard, recurring_phrases(shard, _answer(answers)[0])))
         keys, first = np.unique(shard.runs(PASSAGE_WORDS)[0][passages], return_index=True)
-        return _by_range(key[0].as_py(), keys, shard.doc_ids[shard.owner[passages[first]]].astype(np.int64), buckets)
+        asked = _by_range(key[0].as_py(), keys, shard.doc_ids[shard.owner[passages[first]]], buckets)
+        # The places themselves stay with the shard: first and last passage of every unbroken row of them.
+        breaks = np.flatnonzero(np.diff(passages) != 1)
+        rows = np.concatenate([passages[:1], passages[breaks + 1]]), np.concatenate([passages[breaks], passages[-1:]])
+        own = pa.table([pa.array([c], t) for c, t in zip((OWN, key[0].as_py(), *map(_blob, rows)), asked.schema.types,
+                                                         strict=True)], schema=asked.schema)
+        return pa.concat_tables([asked, own])
 
     def remove(key: tuple[pa.Scalar], table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = Shard(table)
-        covered = covered_words(shard, *_answer(answers))
+        own = pc.equal(answers["bucket"], OWN)
+        first, last = (np.frombuffer(b"".join(answers.filter(own)[c].to_pylist()), dtype=np.int64) for c in ("keys", "firsts"))
+        starts = gather(np.arange(len(shard.owner)), first, last - first + 1)
+        covered = covered_words(shard, starts, *_answer(answers.filter(pc.invert(own))))
         removed = np.diff(np.concatenate([[0], np.cumsum(covered)])[shard.words.first])
-        return pa.table({"doc_id": pa.array(shard.doc_ids, pa.int64()), "n_words": pa.array(np.diff(shard.words.first)),
+        return pa.table({"doc_id": shard.ids, "n_words": pa.array(np.diff(shard.words.first)),
                          "n_removed": pa.array(removed), "kept_text": pa.array(_kept_texts(shard, ~covered), pa.string())})
 
     def answered(asked: DataFrame) -> DataFrame:
-        return asked.groupBy("bucket").applyInArrow(_shared_keys, _ANSWERS).groupBy("shard")
+        return asked.groupBy("bucket").applyInArrow(_shared_keys, _ANSWERS)
 
     by_shard = dealt.groupBy("shard")
-    phrases = answered(by_shard.applyInArrow(ask_phrases, _KEYS))
-    passages = answered(by_shard.cogroup(phrases).applyInArrow(ask_passages, _KEYS))
-    return by_shard.cogroup(passages).applyInArrow(remove, _KEPT)
+    phrases = answered(by_shard.applyInArrow(ask_phrases, _KEYS)).groupBy("shard")
+    passages = stored(by_shard.cogroup(phrases).applyInArrow(ask_passages, _KEYS), "passages")
+    answers = answered(passages.where(F.col("bucket") != OWN)).withColumn("bucket", F.lit(0))
+    return by_shard.cogroup(answers.unionByName(passages.where(F.col("bucket") == OWN)).groupBy("shard")).applyInArrow(remove, _KEPT)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:

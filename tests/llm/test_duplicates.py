@@ -4,12 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from partsline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprints
 from partsline.llm.fingerprints import near_duplicates_by_fingerprint
 from partsline.llm.near_dedup import hopeful, marks, near_duplicates
-from partsline.llm.repeats import cut_repeats, remove_repeats
+from partsline.llm.repeats import Shard, covered_words, cut_repeats, locate, passages_around, recurring_phrases, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -123,6 +124,27 @@ def test_repeats_equal_brute_force(make_docs):
                    if not gone or gone < n}
 
 
+def test_automaton_decides_which_passages_are_judged():
+    passage = " ".join(f"word{i}" for i in range(20))
+    shard = Shard(pa.table({"doc_id": [3, None, 2], "text": [f"{passage} c", f"a {passage}", f"b b {passage} {passage}"]}))
+    nothing = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    phrases = recurring_phrases(shard, nothing[0])
+    found = locate(shard, phrases)
+    assert len(phrases) and sorted(found) == sorted(p % 20 + at for p in (phrases - 1) for at in (1, 23, 43, 63))
+    judged = passages_around(shard, found)
+    assert covered_words(shard, judged, *nothing).tolist() == [False] * 23 + [True] * 60 + [False]
+    # Without the finds around the last document's passage, that passage stays.
+    missed = passages_around(shard, found[found < 63])
+    assert not covered_words(shard, missed, *nothing)[63:].any()
+
+
+def test_repeats_in_rows_without_an_id(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, passage), (None, None), (5, f"{passage} end")], "doc_id long, text string")
+    got = {(r["doc_id"], r["n_removed"], r["kept_text"]) for r in remove_repeats(docs).collect()}
+    assert got == {(None, 0, passage), (None, 0, ""), (5, 20, "end")}
+
+
 def test_marks_never_rule_out_similar_sets(spark):
     rng = np.random.default_rng(5)
     rows = []
