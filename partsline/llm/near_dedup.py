@@ -6,7 +6,7 @@ sketch of a union is the maximum of the registers.  Documents that agree on all
 a bucket.  The registers of two documents give a joint likelihood for their similarity, which dismisses
 chance meetings; all other pairs are compared on their full sets.
 
-Equal sets share one representative.  In a bucket, documents are first compared with its smallest id only.
+Equal sets share one representative.  In a bucket, documents are first compared with its centre only.
 Pairs that this leaves open, those whose documents are still in different groups, are compared afterwards,
 so large groups cost no pair for every two members and no link between groups is missed.
 Bit marks of the full sets dismiss most of these pairs inside the join, and never a similar one.
@@ -187,20 +187,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.substring(F.col("registers"), band * (2 * BAND_REGISTERS) + 1, F.lit(2 * BAND_REGISTERS))))
         .alias("band", "part")).select("doc_id", F.xxhash64("band", "part").alias("bucket"))
-    centres = keys.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(keys.join(centres, "bucket").select("bucket", "doc_id", "centre"), "buckets")
+    sizes = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(keys.join(sizes, "bucket"), "shared-buckets")
+    # The document that meets most others is likeliest to be what they are copies of.
+    rank = shared.groupBy("doc_id").agg(F.struct(F.sum("n").alias("met"), (-F.col("doc_id")).alias("first")).alias("rank"))
+    centres = shared.join(rank, "doc_id").groupBy("bucket").agg(F.max("rank").alias("rank"), F.max_by("doc_id", "rank").alias("centre"))
+    buckets = stored(shared.join(centres, "bucket").select("bucket", "doc_id", "centre", "rank"), "buckets")
     texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                    "bucket-texts")
-    # First every document with the smallest centre it meets, then with its other centres.
-    to_centre = buckets.where("doc_id != centre").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"))
-    pairs = to_centre.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
+    # First every document with the highest-ranking centre it meets.
+    pairs = (buckets.where("doc_id != centre").groupBy(F.col("doc_id").alias("dst")).agg(F.max_by("centre", "rank").alias("src"))
+             .select("src", "dst"))
     links = stored(similar_pairs(pairs, reps, texts, shingle_words, percent, method), "links")
-    groups = _groups(links)
-    left = groups.select(F.col("doc_id").alias("src"), F.col("component").alias("src_group"))
-    right = groups.select(F.col("doc_id").alias("dst"), F.col("component").alias("dst_group"))
-    pairs = (to_centre.distinct().join(left, "src", "left").join(right, "dst", "left")
-             .where("coalesce(src_group, src) != coalesce(dst_group, dst)").select("src", "dst"))
-    links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent, method)), "links")
     step = None
     while True:
         groups = _groups(links)
