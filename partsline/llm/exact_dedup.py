@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsline.llm.lookup import likely_texts
 from partsline.llm.storage import stored
 from partsline.llm.words import string_buffers
 from partsline.sources.tables import read_table
@@ -83,8 +84,8 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tu
         rivals = open_prints.join(groups.where("n > 1"), ["size", "a", "b"]).select("doc_id", "keep_id", "size", "a", "b")
         same_as.append(open_prints.join(groups.where("n = 1"), ["size", "a", "b"]).select("doc_id", "keep_id"))
         rivals = stored(rivals, "rivals")
-        chunks = stored(chunk_rows(texts.join(rivals.select("doc_id", "keep_id"), "doc_id"), "doc_id", "keep_id",
-                                   chunk_bytes=chunk_bytes), "rival-chunks")
+        chunks = stored(chunk_rows(likely_texts(texts, rivals).join(rivals.select("doc_id", "keep_id"), "doc_id"),
+                                   "doc_id", "keep_id", chunk_bytes=chunk_bytes), "rival-chunks")
         kept = chunks.where("doc_id = keep_id").select("keep_id", "at", F.col("chunk").alias("kept_chunk"))
         differing = (chunks.where("doc_id != keep_id").join(kept, ["keep_id", "at"])
                      .where("chunk != kept_chunk").select("doc_id").distinct())

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from partsline.llm.lookup import likely_texts
 from partsline.llm.storage import stored
 from partsline.llm.words import blocks, mix, random_words, shingles_of, words_of
 from partsline.operators.graph import connected_components
@@ -123,7 +124,7 @@ def sketches(docs: DataFrame, shingle_words: int, method: Method) -> DataFrame:
     return docs.select("doc_id", sketch_texts(F.col("text")).alias("s")).select("doc_id", "s.*")
 
 
-def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
+def similar_pairs(pairs: DataFrame, reps: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
                   method: Method) -> DataFrame:
     """The pairs ``src``, ``dst`` whose full sets have at least ``percent`` hundredths of their union in common."""
 
@@ -155,7 +156,9 @@ def similar_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle_w
               .join(side(reps, "dst", "n_shingles", "registers"), "dst").where(sizes)
               .where(may_be_similar("src_registers", "dst_registers", "src_n_shingles", "dst_n_shingles"))
               .select("src", "dst"))
-    return (stored(likely, "likely-pairs").join(side(texts, "src", "text"), "src").join(side(texts, "dst", "text"), "dst")
+    likely = stored(likely, "likely-pairs")
+    texts = likely_texts(docs, likely.select(F.explode(F.array("src", "dst")).alias("doc_id"))).dropDuplicates(["doc_id"])
+    return (likely.join(side(texts, "src", "text"), "src").join(side(texts, "dst", "text"), "dst")
             .where(confirmed("src_text", "dst_text")).select("src", "dst"))
 
 
@@ -193,12 +196,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     rank = shared.groupBy("doc_id").agg(F.struct(F.sum("n").alias("met"), (-F.col("doc_id")).alias("first")).alias("rank"))
     centres = shared.join(rank, "doc_id").groupBy("bucket").agg(F.max("rank").alias("rank"), F.max_by("doc_id", "rank").alias("centre"))
     buckets = stored(shared.join(centres, "bucket").select("bucket", "doc_id", "centre", "rank"), "buckets")
-    texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                   "bucket-texts")
     # First every document with the highest-ranking centre it meets.
     pairs = (buckets.where("doc_id != centre").groupBy(F.col("doc_id").alias("dst")).agg(F.max_by("centre", "rank").alias("src"))
              .select("src", "dst"))
-    links = stored(similar_pairs(pairs, reps, texts, shingle_words, percent, method), "links")
+    links = stored(similar_pairs(pairs, reps, docs, shingle_words, percent, method), "links")
     step = None
     while True:
         groups = _groups(links)
@@ -223,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             (F.col("doc_id") < F.col("other")) if step == 1 else F.lit(True))
         pairs = (members_left.join(centre, "bucket").where(apart & hopeful("brief", "other_brief", percent))
                  .select(F.least("doc_id", "other").alias("src"), F.greatest("doc_id", "other").alias("dst")).distinct())
-        links = stored(links.unionByName(similar_pairs(pairs, reps, texts, shingle_words, percent, method)), "links")
+        links = stored(links.unionByName(similar_pairs(pairs, reps, docs, shingle_words, percent, method)), "links")
     return (members.join(groups.withColumnRenamed("doc_id", "rep"), "rep", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

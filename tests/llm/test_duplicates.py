@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from partsline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprints
 from partsline.llm.fingerprints import near_duplicates_by_fingerprint
+from partsline.llm.lookup import likely_texts
 from partsline.llm.near_dedup import hopeful, marks, near_duplicates
 from partsline.llm.repeats import Shard, covered_words, cut_repeats, locate, passages_around, recurring_phrases, remove_repeats
 
@@ -158,3 +160,14 @@ def test_marks_never_rule_out_similar_sets(spark):
     assert pairs.where(hopeful("a", "b", 80)).count() == len(rows)
     apart = [tuple((200, marks(rng.integers(0, 2**64, 200, dtype=np.uint64)).tolist()) for _ in "ab")]
     assert spark.createDataFrame(apart, f"a {side}, b {side}").where(hopeful("a", "b", 80)).count() == 0
+
+
+def test_likely_texts_hold_all_that_are_wanted_and_few_others(spark):
+    docs = spark.range(-5_000, 15_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit(1).alias("bit"))
+    docs = docs.unionByName(docs.where("doc_id = 7")).unionByName(spark.createDataFrame([(None, "x", 1)], "doc_id long, text string, bit int"))
+    wanted = docs.where("doc_id % 5 = 2").select("doc_id")
+    found = likely_texts(docs, wanted.unionByName(wanted))
+    assert found.columns == ["doc_id", "text"]
+    assert found.join(wanted.distinct(), "doc_id", "left_semi").count() == wanted.count()
+    assert found.count() < 1.5 * wanted.count()
+    assert likely_texts(docs, wanted.where("false")).count() == 0
