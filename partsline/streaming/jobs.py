@@ -27,15 +27,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  files_per_batch: int | None = None) -> DataFrame:
     """A file stream of table ``name`` in ``folder``.
 
-    The table is the file ``<name>.parquet`` or files ``<name>.parquet*`` /
-    ``<name>-*.parquet`` that later loads append beside it; each new file is
-    picked up by the next micro-batch.
+    The table is ``<name>.parquet``, a file or a folder of files with any names, and
+    what later loads append beside it as ``<name>.parquet*`` / ``<name>-*.parquet``;
+    each new file is picked up by the next micro-batch.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{{{name}.parquet*,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet*,{name}-*.parquet}}")
 
 
 def _run(query_writer, checkpoint: str) -> None:
