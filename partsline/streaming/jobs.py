@@ -15,6 +15,7 @@ from partsline.plans.reports import MOST_BATCHES, snapshot_table, upsert_latest
 from partsline.plans.selectors import COMPETITORS, STORE, StoreProfile, direct_price_path
 from partsline.sources import tables
 from partsline.sources.batches import BatchTable
+from partsline.sources.csv_io import scan_or_empty
 from partsline.sources.pages import with_xml
 from partsline.sources.tables import CRAWLED_URLS_HEADER, PAGES_SCHEMA
 from partsline.session import materialize, work_dir
@@ -91,7 +92,8 @@ def product_scrape_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "product-scrape-stream")
     fetches = table_stream(spark, folder, "store_pages", PAGES_SCHEMA)
     run_product_scrape_stream(fetches, f"{out}/products", f"{out}/errors", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/products").select(*PRODUCT_STREAM_COLUMNS)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in PRODUCT_STREAM_COLUMNS])
+    return scan_or_empty(spark, f"{out}/products", schema, fmt="parquet")
 
 
 # ------------------------------------------------------- running counts --

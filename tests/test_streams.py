@@ -22,3 +22,15 @@ def test_direct_offers_of_a_table_in_many_files(spark, tmp_path):
         spark.createDataFrame([page], PAGES_SCHEMA).write.parquet(f"{tmp_path}/{name}.parquet")
     got = streaming.direct_offer_stream(spark, str(tmp_path)).collect()
     assert sorted((r["product_number"], r["price"]) for r in got) == [(str(k), f"${k}") for k in (0, 1, 2, 3, 4, 7)]
+
+
+def test_products_of_a_table_in_many_files(spark, tmp_path):
+    urls = [f"https://parts.example.com/shop/product?part={k}" for k in range(5)]
+    rows = [(url, "<table><tr><td>Our Price:</td><td><span>$5</span></td></tr></table>", 200, None, AT) for url in urls]
+    spark.createDataFrame(rows, PAGES_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/full/store_pages.parquet")
+    got = streaming.product_scrape_stream(spark, f"{tmp_path}/full").collect()
+    assert sorted((r["request_url"], r["our_price"]) for r in got) == [(url, "$5") for url in urls]
+    # No page has arrived yet.
+    (tmp_path / "empty" / "store_pages.parquet").mkdir(parents=True)
+    got = streaming.product_scrape_stream(spark, f"{tmp_path}/empty")
+    assert got.columns == streaming.PRODUCT_STREAM_COLUMNS and got.collect() == []
