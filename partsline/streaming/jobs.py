@@ -115,7 +115,7 @@ def running_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     schema = tables.crawled_urls(spark, folder).schema
     listed = table_stream(spark, folder, "crawled_urls", schema)
     run_running_category_counts(listed, f"{out}/counts", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/counts")
+    return scan_or_empty(spark, f"{out}/counts", T.StructType.fromDDL("category string, sub_category string, n long"), fmt="parquet")
 
 
 # ------------------------------------------------------ direct-site offers --

@@ -34,3 +34,10 @@ def test_products_of_a_table_in_many_files(spark, tmp_path):
     (tmp_path / "empty" / "store_pages.parquet").mkdir(parents=True)
     got = streaming.product_scrape_stream(spark, f"{tmp_path}/empty")
     assert got.columns == streaming.PRODUCT_STREAM_COLUMNS and got.collect() == []
+
+
+def test_category_counts_of_a_table_in_many_files(spark, tmp_path):
+    rows = [("Brakes", f"Kind {k % 2}", f"Part {k}", f"https://parts.example.com/shop/product?part={k}") for k in range(5)]
+    spark.createDataFrame(rows, CATALOG_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/crawled_urls.parquet")
+    got = streaming.running_category_counts(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [("Brakes", "Kind 0", 3), ("Brakes", "Kind 1", 2)]
