@@ -87,3 +87,20 @@ def test_whitespace_only_text_is_empty_not_null(spark):
                     first_text(normalize_html("h").xml, '//td[contains(text(), "Our Price:")]/parent::tr/td[2]/span/text()',
                                strip=False)).first()
     assert row[0] == "" and row[1] == " \xa0\n"
+
+
+def test_plain_pages_are_read_like_all_others():
+    from partsline.functions import html as H
+
+    # Made-up pages: the first ones hold plain tags only.
+    plain = ["<!DOCTYPE html><html lang=en><title>A &amp; B</title><!-- x --><p class='a b'>1 > 0<p>2<br>3",
+             '<table><tr><td><a HREF="x?a=1&amp;b=2">One <b>two</b></a><td><a>\x01</a></table>tail &eacute;',
+             "<script>var x = 1</script><ul><li>a<li><img src=a/></div></ul>", "", "no tags &amp"]
+    others = ["a < b", "<script>if (a < b) c()</script>", "<a title='>'>x</a>", "<p a:b=1>", "<title>a<b>c</b></title>"]
+    for page in plain + others:
+        assert H._read_plain(page, H._XmlWriter()) == (page in plain)
+        writer = H._XmlWriter()
+        reader = H._LenientReader(writer)
+        reader.feed(page)
+        reader.close()
+        assert H.html_to_xml(page) == writer.xml()
