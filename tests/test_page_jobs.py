@@ -23,3 +23,8 @@ def test_anchor_links_are_those_of_the_anchors(spark):
     page = spark.createDataFrame([('<ul><a href="1" data-text="x"/><a/><a href=""/></ul>',), ("<ul/>",), (None,)], "xml string")
     rows = page.select(anchor_links("xml", "//a").alias("links"), F.transform(anchors("xml", "//a"), lambda a: a["href"]).alias("hrefs")).collect()
     assert [r["links"] for r in rows] == [r["hrefs"] for r in rows] == [["1", ""], [], None]
+
+
+def test_search_hits_leave_the_text_of_links_alone(spark, sf001):
+    hits = competitors.search_match(spark, sf001).hits
+    assert plan_of(hits).count("XPathListEvaluator") == 1
