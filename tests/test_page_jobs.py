@@ -12,6 +12,25 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_fetched_quote_pages_are_those_of_all_quote_urls(spark):
+    sites = spark.createDataFrame([("a", "http://a/?q={}"), ("b", "http://a/{}/x/{}.html"), ("c", "http://c/all"), ("d", "{}"),
+                                   (None, "http://a/?q={}&n=1"), ("e", None)], "site string, quote_url_template string")
+    skus = spark.createDataFrame([("A-1",), ("A 1",), ("A1&n=1",), ("--",), ("é😀",), ("1/x/1",)], "sku string")
+    urls = ["http://a/?q=A1", "http://a/?q=A1&n=1", "http://a/?q=", "http://a//x/.html", "http://a/A1/x/A1.html", "http://a/A1/x/A2.html",
+            "http://c/all", "A1", "", "http://a/?q=é😀", "http://a/1/x/1/x/1/x/1.html", "http://a/?q=A-1", "http://a/", None]
+    pages = spark.createDataFrame([(u,) for u in urls + urls[:3]], "url string")
+    found = competitors.fetched_quote_pages(skus, pages, sites)
+    wanted = quote_urls(skus, sites).select("sku", "site", F.col("quote_url").alias("url")).join(pages.distinct(), "url")
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.select("sku", "site", "url").collect()))
+    assert wanted.count() > 15
+
+
+def test_quote_prices_are_parsed_once(spark, sf001):
+    skus = tables.price_list(spark, sf001).select("sku").distinct()
+    quoted = competitors.sku_site_prices(skus, tables.competitor_pages(spark, sf001), tables.competitor_sites(spark, sf001))
+    assert plan_of(quoted).count("XPathStringEvaluator") == 1
+
+
 def test_string_value_tells_empty_from_missing(spark):
     pages = spark.createDataFrame([(0, "<p><b>x<i>y</i></b></p>"), (1, "<p><b/></p>"), (2, "<p/>"), (3, None)], "id int, xml string")
     found = pages.select("id", string_value("xml", "//b").alias("v"))
