@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from partsline.functions.text import product_number_from_url, repair_latin1_mojibake, strip_text
 from partsline.operators.dedup import drop_header_rows
 from partsline.plans.competitors import search_match
+from partsline.session import materialize
 from partsline.sources import tables
 from partsline.sources.tables import CRAWLED_URLS_HEADER
 
@@ -157,7 +158,8 @@ def offer_match_model(spark: SparkSession, folder: str) -> DataFrame:
     the model's match probability, so near misses (case, padding, punctuation)
     rise to the top of the manual review list.
     """
-    rows = offer_features(search_match(spark, folder).rows())
+    # Written once: the training and the scoring both read the rows.
+    rows = materialize(offer_features(search_match(spark, folder).rows()))
     labelled = rows.withColumn("label", F.col("matched").cast("double"))
     model = offer_match_pipeline().fit(labelled)
     scored = model.transform(labelled.where(~F.col("matched")))

@@ -47,3 +47,7 @@ def test_anchor_links_are_those_of_the_anchors(spark):
 def test_search_hits_leave_the_text_of_links_alone(spark, sf001):
     hits = competitors.search_match(spark, sf001).hits
     assert plan_of(hits).count("XPathListEvaluator") == 1
+
+
+def test_match_model_reads_its_rows_once(spark, sf001):
+    assert "_normalize_series" not in plan_of(models.offer_match_model(spark, sf001))
