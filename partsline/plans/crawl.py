@@ -12,7 +12,6 @@ from partsline.plans.catalog import CatalogWalk
 from partsline.plans.competitors import SiteConfig, direct_candidates, search_pages
 from partsline.plans.price_list import QUOTE_URL_LIST_SQL, distinct_skus, quote_urls
 from partsline.plans.selectors import COMPETITORS
-from partsline.session import materialize
 from partsline.sources import tables
 from partsline.sources.pages import latest_fetch_outcome, no_page_reason
 
@@ -44,9 +43,10 @@ def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     Kinds are the store's ``catalog`` pages and ``product`` pages, and competitors' ``quote``, ``search``, ``offer`` and ``direct``
     pages.  All of them are held against one table of outcomes, the latest fetch of each URL wherever it was fetched.
     """
-    wanted = materialize(wanted_urls(spark, folder))
+    wanted = wanted_urls(spark, folder)
     pages = tables.store_pages(spark, folder).unionByName(tables.competitor_pages(spark, folder))
-    outcomes = latest_fetch_outcome(pages, wanted).select("url", "status", "login_failed", "counts")
+    # The pages are fewer than the wanted URLs, so they are not held against these before their outcome is known.
+    outcomes = latest_fetch_outcome(pages).select("url", "status", "login_failed", "counts")
     return wanted.join(outcomes, "url", "left").select("kind", "url", no_page_reason("_").alias("reason")).where("reason is not null")
 
 

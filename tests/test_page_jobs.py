@@ -51,3 +51,7 @@ def test_search_hits_leave_the_text_of_links_alone(spark, sf001):
 
 def test_match_model_reads_its_rows_once(spark, sf001):
     assert "_normalize_series" not in plan_of(models.offer_match_model(spark, sf001))
+
+
+def test_fetch_plan_meets_the_wanted_urls_once(spark, sf001):
+    assert "Join LeftSemi" not in plan_of(crawl.fetch_plan(spark, sf001)).split("Aggregate [url")[1]
