@@ -9,8 +9,8 @@ from partsline.functions.html import first_text, is_login_failure, string_value
 from partsline.functions.text import parse_price
 from partsline.operators.ordered import consecutive_pairs
 from partsline.plans import page_sql
-from partsline.plans.competitors import SearchMatch, SiteConfig, best_competitor_price_per_sku
-from partsline.plans.price_list import PARSE_LIST_PRICES_SQL, QUOTE_URL_LIST_SQL, distinct_skus, quote_urls, rename_duplicates
+from partsline.plans.competitors import SearchMatch, SiteConfig, best_competitor_price_per_sku, fetched_quote_pages
+from partsline.plans.price_list import PARSE_LIST_PRICES_SQL, QUOTE_URL_LIST_SQL, distinct_skus, rename_duplicates
 from partsline.plans.products import product_details
 from partsline.plans.selectors import COMPETITORS
 from partsline.session import materialize
@@ -20,10 +20,10 @@ from partsline.sources.pages import with_xml
 
 
 # ------------------------------------------------------------------ history --
-def followed_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """(sku, site, url, offer): the quote pages of every SKU, and the offer pages that were verified to show it."""
+def followed_urls(spark: SparkSession, folder: str, fetches: DataFrame) -> DataFrame:
+    """(sku, site, url, offer): the quote pages of every SKU among ``fetches``, and the offer pages that were verified to show it."""
     sites, price_list = tables.competitor_sites(spark, folder), tables.price_list(spark, folder)
-    quotes = quote_urls(distinct_skus(price_list), sites).select("sku", "site", F.col("quote_url").alias("url"), F.lit(False).alias("offer"))
+    quotes = fetched_quote_pages(distinct_skus(price_list), fetches, sites).withColumn("offer", F.lit(False))
     cfg = SiteConfig.of(sites)
     if cfg.search_base_url is None:
         return quotes
@@ -42,8 +42,9 @@ def price_history(followed: DataFrame, fetches: DataFrame) -> DataFrame:
     shown = with_xml(fetches.where("status = 200").select("url", "html", "fetched_at").join(urls, "url")).where(~is_login_failure("xml"))
     text = F.when(F.col("offer"), first_text("xml", COMPETITORS.offer_price, strip=False)).otherwise(
         string_value("xml", COMPETITORS.quote_price))
+    # Missing prices go after the minimum, which ignores them; a condition before it would parse every page again.
     prices = materialize(shown.select(F.struct("url", "offer").alias("page"), "fetched_at", parse_price(text).alias("price"))
-                         .where("price is not null").groupBy("page", "fetched_at").agg(F.min("price").alias("price")))
+                         .groupBy("page", "fetched_at").agg(F.min("price").alias("price")).where("price is not null"))
     before = consecutive_pairs(prices, "page", ["fetched_at"], ["price"]).select("page", "fetched_at", "previous_price")
     history = prices.join(before, ["page", "fetched_at"], "left").select("page.*", "fetched_at", "price", "previous_price")
     return followed.join(history, ["url", "offer"]).select("sku", "site", "url", "fetched_at", "price", "previous_price")
@@ -52,7 +53,7 @@ def price_history(followed: DataFrame, fetches: DataFrame) -> DataFrame:
 def offer_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Competitor prices over time per SKU, site and page, from the first fetches and the nightly ones."""
     fetches = tables.competitor_pages(spark, folder).unionByName(tables.page_table(spark, folder, "competitor_refetches"))
-    return price_history(materialize(followed_urls(spark, folder)), fetches)
+    return price_history(materialize(followed_urls(spark, folder, fetches)), fetches)
 
 
 # ----------------------------------------------------------- reconciliation --

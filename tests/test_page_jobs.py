@@ -55,3 +55,10 @@ def test_match_model_reads_its_rows_once(spark, sf001):
 
 def test_fetch_plan_meets_the_wanted_urls_once(spark, sf001):
     assert "Join LeftSemi" not in plan_of(crawl.fetch_plan(spark, sf001)).split("Aggregate [url")[1]
+
+
+def test_only_fetched_pages_are_followed(spark, sf001):
+    fetches = tables.competitor_pages(spark, sf001)
+    followed = prices.followed_urls(spark, sf001, fetches)
+    assert followed.join(fetches, "url", "left_anti").isEmpty()
+    assert not followed.where("offer").isEmpty() and not followed.where("not offer").isEmpty()
