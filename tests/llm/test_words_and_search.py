@@ -146,6 +146,14 @@ def test_network_recalls_held_out_secrets_and_leaves_words_alone(make_docs):
     assert (network.probabilities(words) >= network.thresholds).any(axis=1).mean() < 0.01
 
 
+def test_network_is_trained_on_all_candidates(make_docs):
+    texts = made_up_secrets(3000, 3)
+    wanted = {text[a:b] for text in texts for a, b in credentials.candidates_of(text)}
+    examples = credentials.labelled_candidates(make_docs(texts))
+    assert {r["value"] for r in examples.select("value").collect()} == wanted
+    assert examples.where(f"kinds = {1 << 2}").count() == 1000
+
+
 def test_findings_of_odd_texts_and_without_training(make_docs):
     network = credentials.train([])
     texts = [None, "", "日本 token=abcdefg", "z" * 300_000, "token=abcdefg token=abcdefg"]
