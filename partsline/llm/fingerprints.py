@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructType
 
 from partsline.llm.near_dedup import REGISTERS, Method, near_duplicates
 from partsline.llm.words import blocks, random_words, shingles_of, words_of
@@ -36,13 +36,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (smallest >> np.uint64(16)).astype("<u2")
 
 
+def _signatures(texts: pa.Array) -> list[bytes]:
+    return [signature(s).tobytes() for _, block in blocks(texts, 1 << 18) for s in shingles_of(words_of(block), SHINGLE_WORDS)]
+
+
+_EMPTY = signature(np.zeros(0, dtype=np.uint64)).tobytes()
+
+
+def _agreeing(left: list[bytes | None], right: list[bytes | None]) -> np.ndarray:
+    """Share of hash functions on which the fingerprints of each pair agree; null counts as that of an empty text."""
+    matrices = (np.frombuffer(b"".join(x or _EMPTY for x in column), dtype="<u2").reshape(-1, PERMUTATIONS)
+                for column in (left, right))
+    return np.equal(*matrices).mean(axis=1)
+
+
 @F.arrow_udf(BinaryType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
-    found = []
-    for _, block in blocks(texts, 1 << 18):
-        words = words_of(block)
-        found += [signature(s).tobytes() for s in shingles_of(words, SHINGLE_WORDS)]
-    return pa.array(found, pa.binary())
+    return pa.array(_signatures(texts), pa.binary())
 
 
 def fingerprint(text: Column) -> Column:
@@ -52,9 +62,7 @@ def fingerprint(text: Column) -> Column:
 
 @F.arrow_udf(DoubleType())
 def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    def matrix(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, PERMUTATIONS)
-    return pa.array((matrix(left) == matrix(right)).mean(axis=1))
+    return pa.array(_agreeing(left.to_pylist(), right.to_pylist()))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -62,6 +70,14 @@ def likeness(left: Column, right: Column) -> Column:
     return _likeness(left, right)
 
 
+@F.arrow_udf(StructType().add("fingerprint", BinaryType()).add("likeness", DoubleType()))
+def _fingerprint_beside(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """Fingerprints of texts, and their likeness to other fingerprints."""
+    found = _signatures(texts)
+    return pa.StructArray.from_arrays([pa.array(found, pa.binary()), pa.array(_agreeing(found, others.to_pylist()))],
+                                      ["fingerprint", "likeness"])
+
+
 def agreement(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of pairs of signatures, a row each; the sizes of the sets don't matter."""
     return (left == right).mean(axis=1)
@@ -77,12 +93,16 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (hex),
     ``near_edited`` and ``near_next`` (likeness to ``edited`` and ``other``).  Null texts count as empty.
+    Where ``texts`` has the columns ``text_print`` and ``other_print``, these are the fingerprints of ``text``
+    and ``other``, made before; then Python gets no text but ``edited``, and ``other`` isn't needed.
     """
+    if not {"text_print", "other_print"} <= set(texts.columns):
+        texts = texts.withColumns({"text_print": fingerprint(F.col("text")), "other_print": fingerprint(F.col("other"))})
+    # One step in Python for both likenesses: each further one has a process of its own and holds the rows again.
     prints = texts.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                          F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-                          fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed"),
-                          fingerprint(F.col("other")).alias("next"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("own")).alias("fingerprint"),
-                         F.lower(F.hex("changed")).alias("edited_fingerprint"),
-                         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                         likeness(F.col("own"), F.col("next")).alias("near_next"))
+                          F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "text_print",
+                          _fingerprint_beside(F.col("edited"), F.col("text_print")).alias("changed"),
+                          likeness(F.col("text_print"), F.col("other_print")).alias("near_next"))
+    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("text_print")).alias("fingerprint"),
+                         F.lower(F.hex("changed.fingerprint")).alias("edited_fingerprint"),
+                         F.col("changed.likeness").alias("near_edited"), "near_next")
